@@ -1,0 +1,68 @@
+"""Compare a Spark result with the same question asked in DuckDB SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = ("players", "games", "cups", "workbooks")
+
+
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the stored tables as views under their names."""
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
+    rows = [tuple(_norm(v) for v in r) for r in df.collect()]
+    return df.columns, sorted(rows, key=_key)
+
+
+def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+    return cols, sorted(rows, key=_key)
+
+
+def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) -> str | None:
+    """None when both sides hold the same rows (as multisets), else a short report."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = sql_rows(con, sql)
+    if s_cols != d_cols:
+        return f"columns differ: spark {s_cols} vs sql {d_cols}"
+    if s_rows == d_rows:
+        return None
+    from collections import Counter
+    a, b = Counter(s_rows), Counter(d_rows)
+    only_s = list((a - b).elements())[:limit]
+    only_d = list((b - a).elements())[:limit]
+    return (f"{len(s_rows)} spark rows vs {len(d_rows)} sql rows; "
+            f"only in spark: {only_s}; only in sql: {only_d}")
