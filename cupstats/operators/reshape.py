@@ -19,9 +19,10 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return df.unpivot(list(ids), list(columns), key, value)
 
 
-def unpivot_all(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Turn every column into (key, value) rows."""
-    return df.unpivot([], df.columns, key, value)
+def unpivot_all(df: DataFrame, key: str = "key", value: str = "value",
+                ids: Sequence[str] = ()) -> DataFrame:
+    """Turn every column except the identifying ``ids`` into (key, value) rows."""
+    return df.unpivot(list(ids), [c for c in df.columns if c not in ids], key, value)
 
 
 def separate_column(df: DataFrame, column: str, into: Sequence[str], sep: str,

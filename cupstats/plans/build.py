@@ -141,13 +141,14 @@ def match_sides(games: DataFrame) -> DataFrame:
     )
 
 
-def team_cup_totals(sides: DataFrame) -> DataFrame:
+def team_cup_totals(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``team_total_score``: goals per cup year and team **name** on every side.
 
     NULL if any score in the group is NULL.  Computed from match sides before
-    any join with players, so sides without players still count.
+    any join with players, so sides without players still count.  ``by``
+    names columns (such as a source file) that separate independent builds.
     """
-    return group_sum(sides, ["year", "team_name"], F.col("score"), "team_total_score")
+    return group_sum(sides, [*by, "year", "team_name"], F.col("score"), "team_total_score")
 
 
 # -- cups ------------------------------------------------------------------
@@ -159,40 +160,44 @@ def cup_labels(cups: DataFrame) -> DataFrame:
 
 # -- joins and classification -------------------------------------------------
 
-def match_side_table(games: DataFrame) -> DataFrame:
+def match_side_table(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Match sides with winner, labels and cup totals: the right side of the player join."""
-    return team_cup_totals(match_sides(match_labels(match_winner(games))))
+    return team_cup_totals(match_sides(match_labels(match_winner(games))), by)
 
 
 def player_match_fact(players: DataFrame, sides: DataFrame, cups: DataFrame,
-                      broadcast_cup_rows: int = 100_000) -> DataFrame:
+                      by: Sequence[str] = (), broadcast_cup_rows: int = 100_000) -> DataFrame:
     """Join cleaned players to match sides, then to cups, and parse kick-off.
 
     Keys match NULL to NULL.  A player row without a side (or a side without
     a cup) is kept once with NULLs; a repeated side or cup row multiplies rows.
     """
+    keys = [*by, *SIDE_KEYS]
     p = players.withColumnRenamed("src_row", "player_row").alias("p")
     s = sides.alias("s")
-    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"s.{k}")) for k in SIDE_KEYS]
-    side_cols = [c for c in sides.columns if c not in SIDE_KEYS]
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    side_cols = [c for c in sides.columns if c not in keys]
     joined = p.join(s, cond, "left").select(
         "p.*", *[F.col(f"s.{c}").alias(c) for c in side_cols])
 
-    c = cups.select(F.col("src_row").alias("cup_row"), F.col("year").alias("_cup_year"),
+    c = cups.select(*[F.col(k).alias(f"_cup_{k}") for k in by],
+                    F.col("src_row").alias("cup_row"), F.col("year").alias("_cup_year"),
                     "cupname", "winner", "runners_up", "third", "fourth")
     c = bounded_broadcast(c, broadcast_cup_rows)
-    fact = joined.join(c, joined["year"].eqNullSafe(c["_cup_year"]), "left").drop("_cup_year")
+    cond = [joined[k].eqNullSafe(c[f"_cup_{k}"]) for k in by]
+    cond.append(joined["year"].eqNullSafe(c["_cup_year"]))
+    fact = joined.join(c, cond, "left").drop("_cup_year", *[f"_cup_{k}" for k in by])
     return fact.withColumn("datetime", parse_dmy_hm("datetime"))
 
 
-def team_outcome(fact: DataFrame) -> DataFrame:
+def team_outcome(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the raw ``team_outcome``.
 
     A podium place when the team name equals the cup's winner, runner-up,
     third or fourth (tested in that order); otherwise the stage of the last
     row in fact order among all rows with the same year and team initials.
     """
-    with_last = group_last(fact, ["year", "team_initials"], F.col("stage"), fact_order(),
+    with_last = group_last(fact, [*by, "year", "team_initials"], F.col("stage"), fact_order(),
                            "_last_stage")
     name = F.col("team_name")
     outcome = case_when([
@@ -215,9 +220,16 @@ def normalize_outcome(fact: DataFrame,
     return fact.withColumn("team_outcome", outcome_label(F.col("team_outcome"), rules))
 
 
-def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame) -> DataFrame:
-    """The whole build over cleaned sheets (text trimmed, blanks NULL)."""
-    sides = match_side_table(games)
-    fact = player_match_fact(clean_players(players), sides, cup_labels(cups))
-    fact = normalize_outcome(team_outcome(fact))
-    return fact.select(*FACT_COLUMNS)
+def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """The whole build over cleaned sheets (text trimmed, blanks NULL).
+
+    ``by`` names columns present in all three sheets that separate
+    independent deliveries (for example the source file): totals, joins,
+    placings and order are then computed within each delivery only, and the
+    ``by`` columns lead the output.
+    """
+    sides = match_side_table(games, by)
+    fact = player_match_fact(clean_players(players), sides, cup_labels(cups), by)
+    fact = normalize_outcome(team_outcome(fact, by))
+    return fact.select(*by, *FACT_COLUMNS)
