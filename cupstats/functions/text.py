@@ -53,9 +53,16 @@ def title_case(c: ColumnOrName) -> Column:
     ``O'hara`` and ``émile de SOUZA`` gives ``Émile De Souza``.  Case mapping
     is Unicode's (ICU), evaluated on the JVM.
     """
-    guarded = F.regexp_replace(col(c), "([" + WORD_JOINERS + "])", _BREAK + "$1")
-    titled = F.collate(F.initcap(F.collate(guarded, "UNICODE")), "UTF8_BINARY")
-    return F.regexp_replace(titled, _BREAK, "")
+    value = col(c)
+    # Text without word joiners (nothing to delete) goes straight to ICU.
+    no_joiners = F.translate(value, WORD_JOINERS, "") == value
+    guarded = F.regexp_replace(value, "([" + WORD_JOINERS + "])", _BREAK + "$1")
+    return F.when(no_joiners, _icu_initcap(value)).otherwise(
+        F.regexp_replace(_icu_initcap(guarded), _BREAK, ""))
+
+
+def _icu_initcap(c: Column) -> Column:
+    return F.collate(F.initcap(F.collate(c, "UNICODE")), "UTF8_BINARY")
 
 
 def remove_paren_suffix(c: ColumnOrName) -> Column:

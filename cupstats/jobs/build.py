@@ -8,10 +8,10 @@ compare the Spark job with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupstats.functions.datetime import MONTHS
-from cupstats.jobs.common import clean_sheets, fact_table
+from cupstats.jobs.common import build_fact, clean_sheets
+from cupstats.session import scratch_path
 from cupstats.plans import build
 
 # -- Spark jobs -----------------------------------------------------------------
@@ -74,7 +74,10 @@ def normalize_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_table(spark, data_dir)
+    """Build the fact table from the three sheets and store it as Parquet."""
+    path = scratch_path(spark, "fact")
+    build_fact(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # -- reference SQL ------------------------------------------------------------------

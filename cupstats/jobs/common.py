@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cupstats.plans.build import build_fact_table
-from cupstats.session import apply_session_defaults
+from cupstats.session import apply_session_defaults, shared_dir
 from cupstats.sources.tables import normalize_text, read_sheet
 
-# Default parameters of the parameterised jobs: a cup year, a 0-based match
-# index within it and a step of the kick-off list.
+# Default parameters of the parameterised jobs: a cup year and a 0-based
+# match index within it.
 DEFAULT_YEAR = 1994
 DEFAULT_INDEX = 2
 
+SHEETS = ("players", "games", "cups")
+
 
 def sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(players, games, cups)`` as stored, with declared types."""
     apply_session_defaults(spark)
-    return tuple(read_sheet(spark, data_dir, n) for n in ("players", "games", "cups"))
+    return tuple(read_sheet(spark, data_dir, n) for n in SHEETS)
 
 
 def clean_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -25,6 +31,49 @@ def clean_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return tuple(normalize_text(df) for df in sheets(spark, data_dir))
 
 
-def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table built from the three sheets in ``data_dir`` (lazy plan)."""
+def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table as a lazy plan over the three sheets in ``data_dir``."""
     return build_fact_table(*clean_sheets(spark, data_dir))
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> str:
+    """Hash of every input file's path, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in SHEETS:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table of the sheets in ``data_dir``, built once per input.
+
+    Reports read the fact table the way the dashboard reads the exported
+    files: the build runs once and every report scans only the columns it
+    needs.  The table lives in the shared folder under a key made from the
+    input files' paths, sizes and modification times, so changed inputs get
+    a new build.  A build is written to a unique folder and then renamed into
+    place, so concurrent jobs never read a partial table.
+    """
+    apply_session_defaults(spark)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = os.path.join(shared_dir(spark), "fact-tables")
+    final = jvm.org.apache.hadoop.fs.Path(os.path.join(root, _input_signature(spark, data_dir)))
+    fs = final.getFileSystem(conf)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(final, "_SUCCESS")):
+        staged = jvm.org.apache.hadoop.fs.Path(
+            os.path.join(root, f"_building-{uuid.uuid4().hex[:12]}"))
+        build_fact(spark, data_dir).write.parquet(staged.toString())
+        if not fs.exists(final):
+            fs.rename(staged, final)
+        else:
+            # Another job published the same table first: use it, drop ours.
+            fs.delete(staged, True)
+    return spark.read.parquet(final.toString())

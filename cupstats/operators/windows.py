@@ -18,7 +18,9 @@ from cupstats.functions.logic import strict_sum
 from cupstats.operators.ordering import order_struct
 
 
-def _attach(df: DataFrame, per_group: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def attach_group_value(df: DataFrame, per_group: DataFrame, keys: Sequence[str],
+                       name: str) -> DataFrame:
+    """Left-join the per-group column ``name`` onto ``df`` (NULL keys match)."""
     g = per_group.alias("g")
     d = df.alias("d")
     cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys]
@@ -28,7 +30,7 @@ def _attach(df: DataFrame, per_group: DataFrame, keys: Sequence[str], name: str)
 def group_sum(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Each row gets the strict (NULL-propagating) sum of ``value`` over its group."""
     per_group = df.groupBy(*keys).agg(strict_sum(value).alias(name))
-    return _attach(df, per_group, keys, name)
+    return attach_group_value(df, per_group, keys, name)
 
 
 def group_last(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column],
@@ -38,4 +40,4 @@ def group_last(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
     The whole group counts, not only the rows before the current one.
     """
     per_group = df.groupBy(*keys).agg(F.max_by(value, order_struct(order)).alias(name))
-    return _attach(df, per_group, keys, name)
+    return attach_group_value(df, per_group, keys, name)

@@ -35,8 +35,8 @@ from cupstats.functions.text import (
 )
 from cupstats.operators.columns import drop_column_ranges
 from cupstats.operators.joins import bounded_broadcast
-from cupstats.operators.ordering import nulls_last
-from cupstats.operators.windows import group_last, group_sum
+from cupstats.operators.ordering import nulls_last, order_struct
+from cupstats.operators.windows import attach_group_value, group_last, group_sum
 
 # Columns of the stored fact table, in order.
 FACT_COLUMNS = [
@@ -161,8 +161,13 @@ def cup_labels(cups: DataFrame) -> DataFrame:
 # -- joins and classification -------------------------------------------------
 
 def match_side_table(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Match sides with winner, labels and cup totals: the right side of the player join."""
-    return team_cup_totals(match_sides(match_labels(match_winner(games))), by)
+    """Match sides with winner, labels, cup totals and parsed kick-off time.
+
+    This is the right side of the player join.  Kick-off text is parsed here,
+    once per side, rather than once per player row.
+    """
+    sides = team_cup_totals(match_sides(match_labels(match_winner(games))), by)
+    return sides.withColumn("datetime", parse_dmy_hm("datetime"))
 
 
 def player_match_fact(players: DataFrame, sides: DataFrame, cups: DataFrame,
@@ -187,18 +192,51 @@ def player_match_fact(players: DataFrame, sides: DataFrame, cups: DataFrame,
     cond = [joined[k].eqNullSafe(c[f"_cup_{k}"]) for k in by]
     cond.append(joined["year"].eqNullSafe(c["_cup_year"]))
     fact = joined.join(c, cond, "left").drop("_cup_year", *[f"_cup_{k}" for k in by])
-    return fact.withColumn("datetime", parse_dmy_hm("datetime"))
+    if dict(fact.dtypes)["datetime"] == "string":
+        fact = fact.withColumn("datetime", parse_dmy_hm("datetime"))
+    return fact
 
 
-def team_outcome(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def last_stages(players: DataFrame, sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stage of the last fact row (in fact order) per year and team initials.
+
+    Equal to taking the last row of the joined fact table, but computed from
+    a per-key aggregate of the players and the match sides alone: the last
+    row of a group comes from the side that is greatest in (kick-off, highest
+    player row of that side, home before away, match row); repeated cup rows
+    only duplicate a side and do not change its stage.  Player keys without a
+    side form the NULL-year groups with a NULL stage, as in the fact table.
+    """
+    keys = [*by, *SIDE_KEYS]
+    per_key = players.groupBy(*keys).agg(F.max("src_row").alias("player_row")).alias("p")
+    s = sides.alias("s")
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    candidates = per_key.join(s, cond, "left").select(
+        *[F.col(f"p.{k}").alias(k) for k in by], F.col("s.year").alias("year"),
+        F.col("p.team_initials").alias("team_initials"), F.col("s.datetime").alias("datetime"),
+        F.col("p.player_row").alias("player_row"), F.col("s.home_away").alias("home_away"),
+        F.col("s.match_row").alias("match_row"), F.col("s.stage").alias("stage"))
+    order = [*nulls_last("datetime"), F.col("player_row"), F.col("home_away") == F.lit("away"),
+             F.col("match_row")]
+    return candidates.groupBy(*by, "year", "team_initials").agg(
+        F.max_by("stage", order_struct(order)).alias("_last_stage"))
+
+
+def team_outcome(fact: DataFrame, by: Sequence[str] = (),
+                 stages: DataFrame | None = None) -> DataFrame:
     """Add the raw ``team_outcome``.
 
     A podium place when the team name equals the cup's winner, runner-up,
     third or fourth (tested in that order); otherwise the stage of the last
     row in fact order among all rows with the same year and team initials.
+    ``stages`` may supply those last stages (see :func:`last_stages`);
+    without it they are aggregated from ``fact`` itself.
     """
-    with_last = group_last(fact, [*by, "year", "team_initials"], F.col("stage"), fact_order(),
-                           "_last_stage")
+    group = [*by, "year", "team_initials"]
+    if stages is None:
+        with_last = group_last(fact, group, F.col("stage"), fact_order(), "_last_stage")
+    else:
+        with_last = attach_group_value(fact, stages, group, "_last_stage")
     name = F.col("team_name")
     outcome = case_when([
         (name == F.col("winner"), F.lit("Winner")),
@@ -231,5 +269,5 @@ def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame,
     """
     sides = match_side_table(games, by)
     fact = player_match_fact(clean_players(players), sides, cup_labels(cups), by)
-    fact = normalize_outcome(team_outcome(fact, by))
+    fact = normalize_outcome(team_outcome(fact, by, last_stages(players, sides, by)))
     return fact.select(*by, *FACT_COLUMNS)
