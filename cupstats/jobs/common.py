@@ -36,11 +36,23 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact_table(*clean_sheets(spark, data_dir))
 
 
+def _code_signature() -> str:
+    """Hash of the library source, so a new version never reads an old build."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode() + f.read())
+    return digest.hexdigest()
+
+
 def _input_signature(spark: SparkSession, data_dir: str) -> str:
-    """Hash of every input file's path, size and modification time."""
+    """Hash of the library source and of every input file's path, size and time."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [_code_signature()]
     for name in SHEETS:
         path = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
         fs = path.getFileSystem(conf)
@@ -57,8 +69,8 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports read the fact table the way the dashboard reads the exported
     files: the build runs once and every report scans only the columns it
     needs.  The table lives in the shared folder under a key made from the
-    input files' paths, sizes and modification times, so changed inputs get
-    a new build.  A build is written to a unique folder and then renamed into
+    input files' paths, sizes and modification times and of the library
+    source, so changed inputs or code get a new build.  A build is written to a unique folder and then renamed into
     place, so concurrent jobs never read a partial table.
     """
     apply_session_defaults(spark)

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupstats.functions.datetime import parse_dmy_hm
+from cupstats.operators.joins import bounded_broadcast
 from cupstats.plans.build import SIDE_KEYS, match_sides, match_winner
 
 CHECK_COLUMNS = ["table_name", "src_row", "rule", "side"]
 
+# Check rows are narrow; up to this many are broadcast to the quarantine join.
+QUARANTINE_BROADCAST_ROWS = 1_000_000
+
 
 def _flag(df: DataFrame, table: str, rule: str, side: F.Column | None = None) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.col("src_row"),
@@ -73,11 +77,27 @@ def input_checks(players: DataFrame, games: DataFrame, cups: DataFrame) -> DataF
 
 
 def quarantine(checks: DataFrame, players: DataFrame, games: DataFrame, cups: DataFrame,
-               path: str) -> None:
-    """Write each check row with its full source row (as JSON) to a Parquet table."""
+               path: str) -> DataFrame:
+    """Store the check rows, and each with its full source row as JSON.
+
+    ``<path>/checks`` holds the check rows (the checks run once) and
+    ``<path>/rows`` adds the offending source row.  Returns the stored checks.
+    """
+    spark = checks.sparkSession
+    checks.write.mode("overwrite").parquet(f"{path}/checks")
+    stored = spark.read.parquet(f"{path}/checks")
     parts = []
     for name, table in (("players", players), ("games", games), ("cups", cups)):
-        rows = table.select(F.col("src_row"), F.to_json(F.struct(*table.columns)).alias("row"))
-        parts.append(checks.where(F.col("table_name") == name).join(rows, "src_row", "left"))
+        # The source table streams past the flagged rows, which are shipped to
+        # every task when a count shows they are few; only matched rows are
+        # turned into JSON.
+        flagged = bounded_broadcast(stored.where(F.col("table_name") == name),
+                                    QUARANTINE_BROADCAST_ROWS).alias("c")
+        t = table.alias("t")
+        joined = t.join(flagged, F.col("c.src_row") == F.col("t.src_row"), "inner")
+        parts.append(joined.select(*[F.col(f"c.{c}").alias(c) for c in CHECK_COLUMNS],
+                                   F.to_json(F.struct(*[F.col(f"t.{c}") for c in table.columns]))
+                                   .alias("row")))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    out.select(*CHECK_COLUMNS, "row").write.mode("overwrite").parquet(path)
+    out.write.mode("overwrite").parquet(f"{path}/rows")
+    return stored

@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for TIMESTAMP_NTZ
 # round trips, ANSI errors instead of silent wrap-around, and adaptive query
-# execution so shuffles are coalesced, skewed join partitions are split and
-# small join sides are broadcast only after their real size is known.
+# execution so shuffles are coalesced and skewed join partitions are split.
+# A join side is broadcast only when its size is known: after the shuffle
+# stage that produces it has run (adaptive execution measures it), or when
+# the code has counted a bounded dimension table.  Broadcasts decided from
+# compressed file sizes are switched off, because a small file can hold a
+# table far too large for executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
