@@ -76,28 +76,58 @@ def first_row_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                         name: str = "point_index") -> DataFrame:
+                         name: str = "point_index", max_group_rows: int | None = None) -> DataFrame:
     """0-based row number inside each group of ``keys`` in ``order``.
 
-    Meant for already-aggregated rows (for example one row per distinct
-    value of a team), where each group is small.
+    A window sorts each group inside one task, which is right for groups of
+    bounded size (the cups of a team, say).  When groups may grow with the
+    data, pass ``max_group_rows``: the largest group is counted first (a
+    partial aggregate), and above that size the numbering is distributed
+    instead (:func:`number_within_groups_distributed`).  ``order`` must be a
+    total order within a group for the numbering to be deterministic.
     """
+    if max_group_rows is not None and keys:
+        largest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                     .agg(F.max("_n")).first()[0] or 0)
+        if largest > max_group_rows:
+            return number_within_groups_distributed(df, keys, order, name)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
 
 
+def number_within_groups_distributed(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                                     name: str = "point_index") -> DataFrame:
+    """:func:`number_within_groups` for groups of any size.
+
+    Rows are numbered globally in (keys, order) with :func:`global_row_number`,
+    which splits a large group over many range partitions; a row's number in
+    its group is its global number minus the group's first one.
+    """
+    numbered = global_row_number(df, [*[F.col(k) for k in keys], *order], "_global")
+    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
+    n = numbered.alias("n")
+    f = firsts.alias("f")
+    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    joined = n.join(f, cond, "inner")
+    return joined.select(*[F.col(f"n.{c}").alias(c) for c in df.columns],
+                         (F.col("_global") - F.col("_first")).cast("int").alias(name))
+
+
 def nth_distinct_value(df: DataFrame, keys: Sequence[str], value: Column, index: int,
                        null_last: bool = True, name: str = "value") -> DataFrame:
     """Per group, the ``index``-th (0-based) distinct ``value`` in ascending order.
 
     NULL counts as one value (last when ``null_last``).  Groups with fewer
-    distinct values give no row.  Deduplication happens before numbering, so
-    the window only sees one row per distinct value.
+    distinct values give no row.  Values are deduplicated with a partial
+    aggregate, and the filter on the row number lets Catalyst keep only the
+    first ``index + 1`` values of each group in every task before the
+    shuffle (a window group limit), so a large group never moves whole.
     """
     distinct = df.select(*keys, value.alias(name)).distinct()
     order = nulls_last(name) if null_last else [F.col(name)]
-    numbered = number_within_groups(distinct, keys, order, "_i")
-    return numbered.where(F.col("_i") == index).drop("_i")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = distinct.withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == index + 1).drop("_rn")
 
 
 def prepend_row(df: DataFrame, row: dict, order: Sequence[Column], name: str = "point_index") -> DataFrame:

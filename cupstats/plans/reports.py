@@ -21,6 +21,7 @@ from cupstats.functions.datetime import floor_to_day
 from cupstats.functions.numeric import format_percent, ratio
 from cupstats.functions.text import concat_na
 from cupstats.operators.ordering import (
+    nth_distinct_value,
     nulls_last,
     number_within_groups,
     order_struct,
@@ -28,6 +29,11 @@ from cupstats.operators.ordering import (
 from cupstats.plans.build import fact_order
 
 ALL_CUPS_LABEL = "All cups"
+
+# Per-team series grow with the number of matches in a cup.  Groups up to
+# this many points are numbered with one window per group; larger ones with
+# the distributed numbering (see ``number_within_groups``).
+MAX_WINDOW_GROUP_ROWS = 2_000_000
 TEAM = "team_initials"
 
 
@@ -99,7 +105,8 @@ def goals_per_cup(fact: DataFrame) -> DataFrame:
 def _match_points(rows: DataFrame, keys: list[str]) -> DataFrame:
     points = (rows.groupBy(*keys, "datetime", "match", "score", "cupname")
                   .agg(F.min(_ord()).alias("_first")))
-    numbered = number_within_groups(points, keys, [F.col("_first")])
+    numbered = number_within_groups(points, keys, [F.col("_first")],
+                                    max_group_rows=MAX_WINDOW_GROUP_ROWS)
     return numbered.select(*keys, "point_index", "datetime", "match", "score", "cupname")
 
 
@@ -123,11 +130,9 @@ def cup_drilldown(fact: DataFrame, cupname: str) -> DataFrame:
 
 def _picked_kickoffs(fact: DataFrame, year: int, index: int) -> DataFrame:
     """Per team, the ``index``-th distinct kick-off of ``year`` (NULL last), if not NULL."""
-    kickoffs = (_teams(fact).where(F.col("year") == F.lit(year))
-                .select(TEAM, "datetime").distinct())
-    numbered = number_within_groups(kickoffs, [TEAM], nulls_last("datetime"), "_i")
-    return (numbered.where((F.col("_i") == index) & F.col("datetime").isNotNull())
-                    .select(TEAM, "datetime"))
+    rows = _teams(fact).where(F.col("year") == F.lit(year))
+    picked = nth_distinct_value(rows, [TEAM], F.col("datetime"), index, name="datetime")
+    return picked.where(F.col("datetime").isNotNull())
 
 
 def _summary_columns(first: Column) -> list[Column]:
@@ -175,7 +180,8 @@ def match_cards(fact: DataFrame) -> DataFrame:
     teams = _teams(fact)
     kickoffs = (teams.where(F.col("year").isNotNull())
                      .select(TEAM, "year", "datetime").distinct())
-    numbered = number_within_groups(kickoffs, [TEAM, "year"], nulls_last("datetime"))
+    numbered = number_within_groups(kickoffs, [TEAM, "year"], nulls_last("datetime"),
+                                    max_group_rows=MAX_WINDOW_GROUP_ROWS)
     numbered = numbered.where(F.col("datetime").isNotNull())
     per_kickoff = (teams.where(F.col("datetime").isNotNull())
                         .groupBy(TEAM, "datetime")
