@@ -15,6 +15,7 @@ from cupstats.functions.datetime import floor_to_day, format_ymd_hms, parse_dmy_
 from cupstats.functions.logic import case_when, if_else, strict_count_if
 from cupstats.functions.numeric import format_percent, ratio
 from cupstats.functions.text import (
+    BEFORE_WIN,
     concat_na,
     concat_strict,
     format_template,
@@ -157,7 +158,6 @@ def regex_remove_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regex_capture_winner_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cupstats.functions.text import BEFORE_WIN
     _, games, _ = sheets(spark, data_dir)
     return games.select("src_row", regex_capture("win_conditions", BEFORE_WIN).alias("captured"))
 

@@ -7,7 +7,6 @@ import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _NOT_ALNUM = re.compile(r"[^0-9A-Za-z]+")
 # Case boundaries inside a run of letters and digits: "roundID" -> "round ID",

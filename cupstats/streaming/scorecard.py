@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupstats.functions.numeric import ratio
 from cupstats.plans.build import SIDE_KEYS, match_sides, match_winner
-from cupstats.sinks.team_export import _Fs
+from cupstats.sinks.files import HadoopFiles
 from cupstats.sources.tables import normalize_text
 
 TEAM = "team_initials"
@@ -67,7 +67,7 @@ def start_team_scorecard(games_stream: DataFrame, players: DataFrame, output_roo
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         spark = snapshot.sparkSession
-        fs = _Fs(spark, output_root)
+        fs = HadoopFiles(spark, output_root)
         name = f"batch_id={batch_id}"
         staging_rel = f"_staging/{uuid.uuid4().hex[:12]}"
         snapshot.write.mode("overwrite").parquet(fs.path(staging_rel, name).toString())
@@ -99,7 +99,7 @@ def current_scorecard(spark: SparkSession, players: DataFrame, output_root: str)
     Rows: every team and cup year seen, plus year 0 (all cups) per team.
     """
     rates_root = os.path.join(output_root, "rates")
-    fs = _Fs(spark, rates_root)
+    fs = HadoopFiles(spark, rates_root)
     batches = [int(n.split("=", 1)[1]) for n in fs.list_dirs(fs.root) if n.startswith("batch_id=")]
     latest = spark.read.parquet(os.path.join(rates_root, f"batch_id={max(batches)}"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cupstats.plans.workbooks import workbook_fact_table
-from cupstats.sinks.team_export import _Fs
+from cupstats.sinks.files import HadoopFiles
 from cupstats.sources.workbook import decode_workbooks, unreadable_files
 
 # The columns Spark's binary file source produces.
@@ -40,7 +40,7 @@ STREAM_FACT_COLUMNS = ["path", "player_row", "match_row", "home_away", "cup_row"
 
 def _publish_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     spark = df.sparkSession
-    fs = _Fs(spark, root)
+    fs = HadoopFiles(spark, root)
     name = f"batch_id={batch_id}"
     staging_rel = f"_staging/{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(fs.path(staging_rel, table, name).toString())
@@ -62,7 +62,7 @@ def start_workbook_ingest(spark: SparkSession, source_dir: str, output_root: str
     to ``source_dir``.  With ``available_now`` the query processes every file
     present and stops; otherwise it keeps watching the folder.
     """
-    fs = _Fs(spark, source_dir)
+    fs = HadoopFiles(spark, source_dir)
     prefix = fs.fs.makeQualified(fs.root).toString().rstrip("/") + "/"
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.xlsx")
