@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame
 
-_NOT_ALNUM = re.compile(r"[^0-9A-Za-z]+")
+_NOT_ALNUM = regex.compile(r"[^\p{L}\p{N}]+")
 # Case boundaries inside a run of letters and digits: "roundID" -> "round ID",
 # "HTMLFile" -> "HTML File".
-_LOWER_UPPER = re.compile(r"([a-z0-9])([A-Z])")
-_UPPER_RUN = re.compile(r"([A-Z]+)([A-Z][a-z])")
+_LOWER_UPPER = regex.compile(r"([\p{Ll}\p{N}])(\p{Lu})")
+_UPPER_RUN = regex.compile(r"(\p{Lu}+)(\p{Lu}\p{Ll})")
+
+# Latin letters without a decomposition into base letter and accent, written
+# the way an ASCII transliteration spells them.
+LATIN_LETTERS = {
+    "ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ø": "o", "Ø": "O",
+    "ł": "l", "Ł": "L", "đ": "d", "Đ": "D", "ð": "d", "Ð": "D", "þ": "th", "Þ": "TH",
+    "ı": "i", "ħ": "h", "Ħ": "H",
+}
 
 
 def clean_name(raw: str | None) -> str:
@@ -23,7 +31,7 @@ def clean_name(raw: str | None) -> str:
     joined by single underscores.  An empty result becomes ``x``.
     """
     text = unicodedata.normalize("NFKD", raw or "")
-    text = "".join(ch for ch in text if not unicodedata.combining(ch))
+    text = "".join(LATIN_LETTERS.get(ch, ch) for ch in text if not unicodedata.combining(ch))
     text = _UPPER_RUN.sub(r"\1 \2", text)
     text = _LOWER_UPPER.sub(r"\1 \2", text)
     pieces = [p for p in _NOT_ALNUM.split(text) if p]
