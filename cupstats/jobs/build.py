@@ -80,7 +80,7 @@ def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# -- reference SQL ------------------------------------------------------------------
+# -- equivalent SQL ------------------------------------------------------------------
 
 # Title case: words are runs of letters, digits and marks (an apostrophe
 # between letters stays inside); the first character of each run is upper-cased

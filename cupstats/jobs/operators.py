@@ -376,7 +376,7 @@ def cup_selector(spark: SparkSession, data_dir: str) -> DataFrame:
                        [F.col("cupname"), F.col("year")])
 
 
-# -- reference SQL ------------------------------------------------------------------------
+# -- equivalent SQL ------------------------------------------------------------------------
 
 SELECT_COLUMNS_SQL = ("SELECT src_row, player_name, shirt_number, line_up, position, event "
                       "FROM players")

@@ -84,7 +84,7 @@ def match_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_cards(fact_table(spark, data_dir))
 
 
-# -- reference SQL ------------------------------------------------------------------
+# -- equivalent SQL ------------------------------------------------------------------
 # Each constant states the job's result in plain SQL (DuckDB dialect) over the
 # stored tables; the tests compare the Spark job with it.  ``fo`` numbers the
 # fact rows in fact order (``ordk``), so "first appearance" is ``min(ordk)``.
