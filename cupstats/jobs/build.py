@@ -76,8 +76,8 @@ def normalize_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table from the three sheets and store it as Parquet."""
     path = scratch_path(spark, "fact")
-    build_fact(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    build.write_fact_table(build_fact(spark, data_dir), path)
+    return build.read_fact_table(spark, path)
 
 
 # -- equivalent SQL ------------------------------------------------------------------

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupstats.plans.build import build_fact_table
+from cupstats.plans.build import build_fact_table, read_fact_table, write_fact_table
 from cupstats.session import apply_session_defaults, shared_dir
 from cupstats.sources.tables import normalize_text, read_sheet
 
@@ -82,10 +82,10 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(final, "_SUCCESS")):
         staged = jvm.org.apache.hadoop.fs.Path(
             os.path.join(root, f"_building-{uuid.uuid4().hex[:12]}"))
-        build_fact(spark, data_dir).write.parquet(staged.toString())
+        write_fact_table(build_fact(spark, data_dir), staged.toString())
         if not fs.exists(final):
             fs.rename(staged, final)
         else:
             # Another job published the same table first: use it, drop ours.
             fs.delete(staged, True)
-    return spark.read.parquet(final.toString())
+    return read_fact_table(spark, final.toString())

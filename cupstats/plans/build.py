@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cupstats.functions.datetime import parse_dmy_hm
 from cupstats.functions.logic import case_when
@@ -47,6 +48,39 @@ FACT_COLUMNS = [
     "cupname", "winner", "runners_up", "third", "fourth", "team_outcome",
 ]
 
+# Types of the fact table's columns, in order.
+FACT_SCHEMA = T.StructType([
+    T.StructField("player_row", T.LongType()),
+    T.StructField("match_row", T.LongType()),
+    T.StructField("home_away", T.StringType()),
+    T.StructField("cup_row", T.LongType()),
+    T.StructField("round_id", T.LongType()),
+    T.StructField("match_id", T.LongType()),
+    T.StructField("team_initials", T.StringType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("coach_name", T.StringType()),
+    T.StructField("shirt_number", T.IntegerType()),
+    T.StructField("line_up", T.StringType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("datetime", T.TimestampNTZType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("team_name", T.StringType()),
+    T.StructField("score", T.LongType()),
+    T.StructField("team_total_score", T.LongType()),
+    T.StructField("win_conditions", T.StringType()),
+    T.StructField("match", T.StringType()),
+    T.StructField("match_winner", T.StringType()),
+    T.StructField("match_score", T.StringType()),
+    T.StructField("cupname", T.StringType()),
+    T.StructField("winner", T.StringType()),
+    T.StructField("runners_up", T.StringType()),
+    T.StructField("third", T.StringType()),
+    T.StructField("fourth", T.StringType()),
+    T.StructField("team_outcome", T.StringType()),
+])
+
 # Column ranges of the match sheet that the build drops before reshaping:
 # the per-side fields (re-packed into one struct per side) and the officials.
 MATCH_DROPPED_RANGES = [
@@ -271,3 +305,18 @@ def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame,
     fact = player_match_fact(clean_players(players), sides, cup_labels(cups), by)
     fact = normalize_outcome(team_outcome(fact, by, last_stages(players, sides, by)))
     return fact.select(*by, *FACT_COLUMNS)
+
+
+def write_fact_table(fact: DataFrame, path: str) -> None:
+    """Store the fact table as Parquet, one folder per team.
+
+    The rows are already spread by match side by the build's join, so they
+    are written without a further shuffle; each task sorts its rows by team
+    locally.  Reports for one team then read one folder.
+    """
+    fact.select(*FACT_COLUMNS).write.partitionBy("team_initials").parquet(path)
+
+
+def read_fact_table(spark, path: str) -> DataFrame:
+    """The stored fact table with its declared types and column order."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
