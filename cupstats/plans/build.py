@@ -308,13 +308,17 @@ def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame,
 
 
 def write_fact_table(fact: DataFrame, path: str) -> None:
-    """Store the fact table as Parquet, one folder per team.
+    """Store the fact table as Parquet, each file sorted by team and year.
 
     The rows are already spread by match side by the build's join, so they
-    are written without a further shuffle; each task sorts its rows by team
-    locally.  Reports for one team then read one folder.
+    are written without a further shuffle; the local sort clusters each
+    team's rows, so Parquet row-group statistics let a one-team or one-cup
+    filter skip the rest of a file.  (One folder per team would instead
+    leave a file per team per task, far too many small files for small teams.)
     """
-    fact.select(*FACT_COLUMNS).write.partitionBy("team_initials").parquet(path)
+    (fact.select(*FACT_COLUMNS)
+         .sortWithinPartitions("team_initials", "year")
+         .write.parquet(path))
 
 
 def read_fact_table(spark, path: str) -> DataFrame:

@@ -50,10 +50,10 @@ def test_reports_prune_columns_and_push_filters(spark, small):
     fact = fact_table(spark, small)
     plan = plan_of(reports.win_rate(fact).where(F.col("team_initials") == "ARU"))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    # The stored fact table has one folder per team: only ARU's is read, and
-    # only the three columns the rate needs.
-    assert "ReadSchema: struct<match_id:bigint,year:int,match_winner:string>" in scan
-    assert "PartitionFilters: [isnotnull(team_initials" in scan and "= ARU)]" in scan
+    # Only the four columns the rate needs are read, and the team filter
+    # reaches the Parquet reader (row groups of other teams are skipped).
+    assert "ReadSchema: struct<match_id:bigint,team_initials:string,year:int,match_winner:string>" in scan
+    assert "PushedFilters: [IsNotNull(team_initials), EqualTo(team_initials,ARU)]" in scan
 
 
 def test_distributed_numbering_equals_window(spark, small):
