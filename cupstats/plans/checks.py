@@ -84,7 +84,7 @@ def quarantine(checks: DataFrame, players: DataFrame, games: DataFrame, cups: Da
     ``<path>/rows`` adds the offending source row.  Returns the stored checks.
     """
     spark = checks.sparkSession
-    checks.write.mode("overwrite").parquet(f"{path}/checks")
+    checks.write.parquet(f"{path}/checks")
     stored = spark.read.parquet(f"{path}/checks")
     parts = []
     for name, table in (("players", players), ("games", games), ("cups", cups)):
@@ -99,5 +99,5 @@ def quarantine(checks: DataFrame, players: DataFrame, games: DataFrame, cups: Da
                                    F.to_json(F.struct(*[F.col(f"t.{c}") for c in table.columns]))
                                    .alias("row")))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    out.write.mode("overwrite").parquet(f"{path}/rows")
+    out.write.parquet(f"{path}/rows")
     return stored

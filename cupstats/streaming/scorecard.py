@@ -70,7 +70,7 @@ def start_team_scorecard(games_stream: DataFrame, players: DataFrame, output_roo
         fs = HadoopFiles(spark, output_root)
         name = f"batch_id={batch_id}"
         staging_rel = f"_staging/{uuid.uuid4().hex[:12]}"
-        snapshot.write.mode("overwrite").parquet(fs.path(staging_rel, name).toString())
+        snapshot.write.parquet(fs.path(staging_rel, name).toString())
         final = fs.path("rates", name)
         if fs.exists(final):
             fs.rename(final, fs.path("_superseded", uuid.uuid4().hex[:12], name))

@@ -43,7 +43,7 @@ def _publish_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     fs = HadoopFiles(spark, root)
     name = f"batch_id={batch_id}"
     staging_rel = f"_staging/{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(fs.path(staging_rel, table, name).toString())
+    df.write.parquet(fs.path(staging_rel, table, name).toString())
     final = fs.path(table, name)
     if fs.exists(final):
         # A replay of a batch that was already published: keep the earlier copy aside.
