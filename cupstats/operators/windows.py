@@ -41,3 +41,49 @@ def group_last(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
     """
     per_group = df.groupBy(*keys).agg(F.max_by(value, order_struct(order)).alias(name))
     return attach_group_value(df, per_group, keys, name)
+
+
+def trailing_counts(df: DataFrame, keys: Sequence[str], index: str, size: int,
+                    flags: dict[str, Column], rows_name: str = "window_rows") -> DataFrame:
+    """Counts over each row's trailing window of ``size`` positions in its group.
+
+    ``index`` numbers the rows of each group 0, 1, 2, ... (see
+    :func:`cupstats.operators.ordering.number_within_groups`).  For every row
+    the result adds ``rows_name``, the number of rows at positions
+    ``index - size + 1`` to ``index``, and one column per entry of ``flags``:
+    how many of those rows have the flag true, or NULL when the flag is
+    unknown on any of them.
+
+    Each row is sent to the ``size`` positions whose windows contain it and
+    the copies are counted per (group, position).  That aggregate is keyed by
+    the position as well as the group, so a group holding a large share of
+    the rows is spread over all tasks instead of being sorted in one, as a
+    window partitioned by the group would be.  ``size`` is a small constant
+    (a form guide looks back a handful of matches), so the copies stay few.
+    """
+    if size < 1:
+        raise ValueError("size must be at least 1")
+    step = F.col("_step")
+    spread = df.select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_step"),
+        F.col(index).alias("_index"),
+        *[flag.alias(f"_flag_{name}") for name, flag in flags.items()],
+        F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
+    ).select(
+        *keys,
+        (F.col("_index") + step).alias("_target"),
+        *[F.col(f"_flag_{name}") for name in flags],
+        # Only the row's own copy carries its columns; the other copies
+        # carry just the flags they contribute.
+        F.when(step == 0, F.col("_row")).alias("_row"),
+    )
+    measures = [F.count(F.lit(1)).alias(rows_name), F.max("_row").alias("_row")]
+    for name in flags:
+        f = F.col(f"_flag_{name}").cast("long")
+        measures.append(F.when(F.count(f) == F.count(F.lit(1)),
+                               F.coalesce(F.sum(f), F.lit(0))).alias(name))
+    counted = spread.groupBy(*keys, "_target").agg(*measures)
+    own = counted.where(F.col("_row").isNotNull())
+    return own.select(*[F.col("_row")[c].alias(c) for c in df.columns],
+                      F.col(rows_name), *[F.col(name) for name in flags])
