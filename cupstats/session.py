@@ -56,12 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so that
-    every executor can read what another one wrote.  A session without the
-    setting gets one below the system temporary folder, which is only suitable
-    for local runs such as tests.
+    every executor can read what another one wrote.  A local session (tests,
+    a laptop) without the setting gets a folder below the system temporary
+    folder; on a cluster the setting is required, because a machine-local
+    folder would not be readable by the other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
         configured = os.path.join(os.environ.get("TMPDIR", "/tmp"), "cupstats-checkpoints")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
