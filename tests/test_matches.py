@@ -132,3 +132,58 @@ def test_player_goals_from_event_codes(spark):
     got = {r.player_name: (r.appearances, r.goals, r.penalty_goals, r.own_goals)
            for r in matches.player_goals(fact).collect()}
     assert got == {"Emil Aro": (1, 2, 1, 0), "Tom Bel": (2, 0, 0, 1), "Ida Cay": (1, 0, 0, 0)}
+
+
+# -- the nine-match tournament of the golden tests ----------------------------------
+
+@pytest.fixture(scope="module")
+def tournament(spark):
+    from cupstats.plans import build
+    from cupstats.sources.tables import normalize_text
+    from fixtures import Tournament
+    players, games, cups = (normalize_text(df) for df in Tournament().frames(spark))
+    return games, build.build_fact_table(players, games, cups).cache()
+
+
+def test_tournament_head_to_head(tournament):
+    games, _ = tournament
+    got = {(r.team_a, r.team_b): tuple(r)[2:] for r in matches.head_to_head(games).collect()}
+    assert got == {
+        ("ARL", "ELM"): (2, 2, 0, 0, 0),
+        ("ARL", "BOR"): (3, 1, 1, 1, 0),
+        ("CES", "FEN"): (1, 1, 0, 0, 0),
+        ("CES", "DUN"): (1, 1, 0, 0, 0),
+        ("BOR", "CES"): (1, 1, 0, 0, 0),
+        ("DUN", "FEN"): (1, 0, 1, 0, 0),
+    }
+
+
+@pytest.mark.parametrize("size, wins", [(5, [1, 1, 2, 3, 3]), (2, [1, 1, 1, 2, 1])])
+def test_tournament_form_of_one_team(tournament, size, wins):
+    games, _ = tournament
+    rows = (matches.team_form_trend(games, size).where(F.col("team_initials") == "ARL")
+            .orderBy("point_index").collect())
+    assert [r.match_id for r in rows] == [101, 102, 105, 201, 203]
+    assert [r.result for r in rows] == ["W", "T", "W", "W", "L"]
+    assert [r.recent_wins for r in rows] == wins
+    assert [r.recent_matches for r in rows] == [min(i + 1, size) for i in range(5)]
+
+
+def test_tournament_placing_counts(tournament):
+    _, fact = tournament
+    got = {(r.year, r.placing): r.teams for r in matches.placing_counts(fact).collect()}
+    assert got == {
+        (2001, "Winner"): 1, (2001, "Runner up"): 1, (2001, "Third"): 1, (2001, "Fourth"): 1,
+        (2001, "First round"): 1, (2001, "Eigth-finals"): 1,
+        (2005, "Winner"): 1, (2005, "Runner up"): 1, (2005, "Quarter-finals"): 1,
+        (2005, "First round"): 1,
+    }
+
+
+def test_tournament_player_goals_count_lineups(tournament):
+    _, fact = tournament
+    got = {(r.year, r.team_initials, r.player_name): (r.appearances, r.goals)
+           for r in matches.player_goals(fact).collect()}
+    # ARL played three matches in 2001, each lineup listing both players once.
+    assert got[(2001, "ARL", "Jean-Luc Morel")] == (3, 0)
+    assert got[(2005, "BOR", "Émile De Souza")] == (2, 0)
