@@ -23,6 +23,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, bound: DataFrame,
+                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if ``bound`` has at most ``max_rows`` rows.
+
+    ``bound`` must have at least as many rows as ``df`` (for example the
+    distinct keys ``df`` is grouped by, taken from a much smaller table), so
+    the size of an expensive ``df`` is proven without computing it.
+    """
+    n = bound.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
                         suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left equi-join on ``keys`` where NULL equals NULL.

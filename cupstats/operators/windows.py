@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupstats.functions.logic import strict_sum
+from cupstats.operators.joins import bounded_broadcast
 from cupstats.operators.ordering import order_struct
 
 
@@ -27,9 +28,17 @@ def attach_group_value(df: DataFrame, per_group: DataFrame, keys: Sequence[str],
     return d.join(g, cond, "left").select("d.*", F.col(f"g.{name}").alias(name))
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Each row gets the strict (NULL-propagating) sum of ``value`` over its group."""
+def group_sum(df: DataFrame, keys: Sequence[str], value: Column, name: str,
+              broadcast_rows: int | None = None) -> DataFrame:
+    """Each row gets the strict (NULL-propagating) sum of ``value`` over its group.
+
+    With ``broadcast_rows``, the per-group table is counted and broadcast when
+    it has at most that many rows, so ``df`` is not shuffled by the group
+    keys (a group holding a large share of the rows would fill one task).
+    """
     per_group = df.groupBy(*keys).agg(strict_sum(value).alias(name))
+    if broadcast_rows is not None:
+        per_group = bounded_broadcast(per_group, broadcast_rows)
     return attach_group_value(df, per_group, keys, name)
 
 

@@ -13,8 +13,10 @@ Data movement at scale:
 * cup rows are a bounded dimension and are broadcast after a row-count check;
 * the goal totals (per cup and team name) and the last stage played (per cup
   and team initials) are partial aggregates joined back, so no group is
-  gathered whole into one task; the per-group tables are small and adaptive
-  execution broadcasts them once their size is measured.
+  gathered whole into one task; both tables have one row per cup and team,
+  and are broadcast once that bound is counted (the totals directly, the
+  last stages through the match sheet's keys), so neither the match sides
+  nor the fact rows are ever shuffled by team.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from cupstats.functions.text import (
     title_case,
 )
 from cupstats.operators.columns import drop_column_ranges
-from cupstats.operators.joins import bounded_broadcast
+from cupstats.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_within
 from cupstats.operators.ordering import nulls_last, order_struct
 from cupstats.operators.windows import attach_group_value, group_last, group_sum
 
@@ -181,8 +183,11 @@ def team_cup_totals(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     NULL if any score in the group is NULL.  Computed from match sides before
     any join with players, so sides without players still count.  ``by``
     names columns (such as a source file) that separate independent builds.
+    There is one total per cup and team name, a table that does not grow
+    with the matches; it is broadcast after a row count.
     """
-    return group_sum(sides, [*by, "year", "team_name"], F.col("score"), "team_total_score")
+    return group_sum(sides, [*by, "year", "team_name"], F.col("score"), "team_total_score",
+                     broadcast_rows=DEFAULT_BROADCAST_ROWS)
 
 
 # -- cups ------------------------------------------------------------------
@@ -239,7 +244,9 @@ def last_stages(players: DataFrame, sides: DataFrame, by: Sequence[str] = ()) ->
     row of a group comes from the side that is greatest in (kick-off, highest
     player row of that side, home before away, match row); repeated cup rows
     only duplicate a side and do not change its stage.  Player keys without a
-    side form the NULL-year groups with a NULL stage, as in the fact table.
+    side would form NULL-year groups with a NULL stage; they are left out,
+    since a fact row that finds no group gets the same NULL.  Every group
+    left is a (year, team initials) key of ``sides``.
     """
     keys = [*by, *SIDE_KEYS]
     per_key = players.groupBy(*keys).agg(F.max("src_row").alias("player_row")).alias("p")
@@ -252,8 +259,9 @@ def last_stages(players: DataFrame, sides: DataFrame, by: Sequence[str] = ()) ->
         F.col("s.match_row").alias("match_row"), F.col("s.stage").alias("stage"))
     order = [*nulls_last("datetime"), F.col("player_row"), F.col("home_away") == F.lit("away"),
              F.col("match_row")]
-    return candidates.groupBy(*by, "year", "team_initials").agg(
-        F.max_by("stage", order_struct(order)).alias("_last_stage"))
+    return (candidates.where(F.col("year").isNotNull())
+            .groupBy(*by, "year", "team_initials")
+            .agg(F.max_by("stage", order_struct(order)).alias("_last_stage")))
 
 
 def team_outcome(fact: DataFrame, by: Sequence[str] = (),
@@ -303,7 +311,13 @@ def build_fact_table(players: DataFrame, games: DataFrame, cups: DataFrame,
     """
     sides = match_side_table(games, by)
     fact = player_match_fact(clean_players(players), sides, cup_labels(cups), by)
-    fact = normalize_outcome(team_outcome(fact, by, last_stages(players, sides, by)))
+    # One last stage per cup and team: bounded by the match sheet's keys, so
+    # it is broadcast once that bound is counted, and the fact rows are never
+    # shuffled by team (a team holding a large share of the rows would
+    # otherwise fill one partition).
+    stages = broadcast_within(last_stages(players, sides, by),
+                              sides.select(*by, "year", "team_initials").distinct())
+    fact = normalize_outcome(team_outcome(fact, by, stages))
     return fact.select(*by, *FACT_COLUMNS)
 
 

@@ -101,3 +101,21 @@ def test_one_team_equals_its_rows_of_the_all_team_report(spark, small):
     every = reports.team_scorecard(fact)
     one = reports.team_scorecard(fact.where("team_initials = 'ARU'"))
     assert same_rows(one, every.where("team_initials = 'ARU'"))
+
+
+def test_fact_build_never_shuffles_rows_by_team(spark, small):
+    # Exchanges keyed by team (initials or name) may only move partial
+    # aggregates; whole rows move once, keyed per match side (round, match,
+    # team), and the per-cup-and-team tables are broadcast.
+    plan = plan_of(build.build_fact_table(*clean_sheets(spark, small)))
+    lines = plan.splitlines()
+    keyed_by_team = [i for i, line in enumerate(lines)
+                     if "Exchange hashpartitioning" in line and "team_" in line]
+    assert keyed_by_team
+    for i in keyed_by_team:
+        if "round_id" in lines[i]:
+            continue
+        child = lines[i + 1]
+        assert "partial_" in child or ("HashAggregate" in child and "functions=[]" in child), \
+            f"rows shuffled by team: {lines[i]}"
+    assert plan.count("BroadcastExchange") >= 3
