@@ -119,3 +119,24 @@ def test_fact_build_never_shuffles_rows_by_team(spark, small):
         assert "partial_" in child or ("HashAggregate" in child and "functions=[]" in child), \
             f"rows shuffled by team: {lines[i]}"
     assert plan.count("BroadcastExchange") >= 3
+
+
+def test_bounded_broadcasts_fall_back_to_a_shuffle_above_the_bound(spark):
+    # Plans are read before running: adaptive execution may still broadcast
+    # a side after measuring it, which is allowed; the bound only decides
+    # the plan-time hint.
+    from cupstats.operators.joins import broadcast_within
+    from cupstats.operators.windows import attach_group_value, group_sum
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", None), (None, 4)], "k string, v int")
+    small = group_sum(rows, ["k"], F.col("v"), "total", broadcast_rows=10)
+    large = group_sum(rows, ["k"], F.col("v"), "total", broadcast_rows=1)
+    assert "BroadcastExchange" in plan_of(small)
+    assert "BroadcastExchange" not in plan_of(large)
+    assert same_rows(small, large)
+    per_key = rows.groupBy("k").agg(F.max("v").alias("top"))
+    keys = rows.select("k").distinct()
+    within = attach_group_value(rows, broadcast_within(per_key, keys, 3), ["k"], "top")
+    beyond = attach_group_value(rows, broadcast_within(per_key, keys, 2), ["k"], "top")
+    assert "BroadcastExchange" in plan_of(within)
+    assert "BroadcastExchange" not in plan_of(beyond)
+    assert same_rows(within, beyond)
