@@ -187,3 +187,24 @@ def test_tournament_player_goals_count_lineups(tournament):
     # ARL played three matches in 2001, each lineup listing both players once.
     assert got[(2001, "ARL", "Jean-Luc Morel")] == (3, 0)
     assert got[(2005, "BOR", "Émile De Souza")] == (2, 0)
+
+
+def test_team_cards_from_event_codes(spark):
+    cols = matches.LINEUP_ROW_COLUMNS
+    base = {"round_id": 1, "match_id": 10, "team_initials": "ALA", "coach_name": "Ana Coach",
+            "line_up": "S", "position": None, "shirt_number": 5}
+    rows = [
+        {**base, "player_name": "Emil Aro", "event": "Y12' RSY70'"},
+        # an exact copy of the row above counts once
+        {**base, "player_name": "Emil Aro", "event": "Y12' RSY70'"},
+        {**base, "player_name": "Tom Bel", "event": "R30' G10'"},
+        {**base, "player_name": "Tom Bel", "event": "Y5' Y40'", "match_id": 11},
+        {**base, "player_name": "Ida Cay", "event": None, "team_initials": "BOR"},
+    ]
+    fact = spark.createDataFrame(
+        [tuple([1998] + [r[c] for c in cols]) for r in rows],
+        "year int, round_id long, match_id long, team_initials string, player_name string, "
+        "coach_name string, shirt_number int, line_up string, position string, event string")
+    got = {r.team_initials: (r.matches, r.yellow_cards, r.red_cards, r.second_yellow_reds)
+           for r in matches.team_cards(fact).collect()}
+    assert got == {"ALA": (2, 3, 1, 1), "BOR": (1, 0, 0, 0)}
