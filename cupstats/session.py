@@ -25,6 +25,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (deduplicated match results kept without a watermark)
+    # grows with the matches; RocksDB keeps it on local disk instead of the
+    # executor heap, and changelog checkpointing uploads only what changed
+    # per batch.  A restarted query keeps the provider its checkpoint names.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
