@@ -101,3 +101,34 @@ def test_update_rewrites_only_changed_teams(spark, tmp_path):
     assert rows(ex.read_team_export(spark, root)) == rows(new_fact)
     marker = json.loads(open(os.path.join(root, "team=FEN", ex.MARKER)).read())
     assert marker["rows"] == new_fact.where("team_initials = 'FEN'").count()
+
+
+def test_a_team_with_most_rows_is_split_over_files_in_fact_order(spark, data_root, tmp_path):
+    import csv
+    import glob
+    from cupstats.jobs.common import fact_table
+    fact = fact_table(spark, os.path.join(data_root, "sf0.001"))
+    # Half of the teams are relabelled as one team, so it holds about half
+    # of all rows (an input built for the test).
+    codes = sorted(r[0] for r in fact.select("team_initials").where("team_initials IS NOT NULL")
+                   .distinct().collect())
+    hot = codes[: len(codes) // 2]
+    skewed = fact.withColumn("team_initials",
+                             F.when(F.col("team_initials").isin(hot), F.lit("HOT"))
+                              .otherwise(F.col("team_initials")))
+    stored = str(tmp_path / "skewed")
+    skewed.write.parquet(stored)
+    skewed = spark.read.parquet(stored)
+    root = str(tmp_path / "export")
+    ex.export_team_files(skewed, root)
+
+    files = sorted(glob.glob(os.path.join(root, "team=HOT", "part-*.csv")))
+    assert len(files) > 1
+    keys = []
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as f:
+            for row in csv.DictReader(f):
+                when = row["datetime"]
+                keys.append((when == "NA", when, int(row["player_row"])))
+    assert len(keys) == skewed.where(F.col("team_initials") == "HOT").count()
+    assert keys == sorted(keys)
