@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 # execution so shuffles are coalesced and skewed join partitions are split.
 # A join side is broadcast only when its size is known: after the shuffle
 # stage that produces it has run (adaptive execution measures it), or when
-# the code has counted a bounded dimension table.  Broadcasts decided from
-# compressed file sizes are switched off, because a small file can hold a
-# table far too large for executor memory.
+# the code has counted a bounded table (or a smaller table that bounds it).
+# Broadcasts decided from compressed file sizes are switched off, because a
+# small file can hold a table far too large for executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
