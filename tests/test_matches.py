@@ -108,9 +108,20 @@ def test_form_trend_orders_by_kickoff_and_marks_unknown_windows(spark):
     assert got[1].recent_win_share == 1.0 and got[0].opponent == "BOR"
 
 
-def test_goal_codes_count_goals_and_penalties_not_missed_penalties():
-    # Only the code before the minute decides: P is a penalty goal, MP a miss.
-    assert matches.GOAL_CODES == ("G", "P") and matches.OWN_GOAL_CODES == ("OG",)
+def test_event_codes_are_matched_whole(spark):
+    # Only the letters before the minute decide: P is a penalty goal and MP
+    # a miss, G a goal and OG an own goal, R a red card and RSY a red after
+    # a second yellow.  Stoppage-time minutes and extra spaces are allowed.
+    events = ["G40' P12' MP70' OG3'", "  G90+2'   G1' ", "RSY80' R10' Y5'", None, " ", "OG30'"]
+    df = spark.createDataFrame([(i, e) for i, e in enumerate(events)], "i int, event string")
+    codes = {"goals": matches.GOAL_CODES, "pens": matches.PENALTY_GOAL_CODES,
+             "own": matches.OWN_GOAL_CODES, "red": matches.RED_CARD_CODES,
+             "second": matches.SECOND_YELLOW_RED_CODES, "yellow": matches.YELLOW_CARD_CODES}
+    got = df.select("i", *[matches.count_event_codes(F.col("event"), c).alias(n)
+                           for n, c in codes.items()]).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (2, 1, 1, 0, 0, 0), (2, 0, 0, 0, 0, 0), (0, 0, 0, 1, 1, 1),
+        (0, 0, 0, 0, 0, 0), (0, 0, 0, 0, 0, 0), (0, 0, 1, 0, 0, 0)]
 
 
 def test_player_goals_from_event_codes(spark):
