@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cupstats.llm.encoding import encode_texts
+from cupstats.llm.katz import fit_katz, score_texts
 from cupstats.llm.language import fit_languages, predict_language
+from cupstats.llm.near_duplicates import near_duplicates
 from cupstats.llm.quality import fit_quality, score_quality
 from cupstats.llm.tables import held_out, read_table
 from cupstats.llm.urls import judge_urls
@@ -38,6 +40,20 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_language(documents, model).select("doc_id", fold.alias("held_out"), "lang_pred", "score")
 
 
+def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a model learnt from nine tenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    fold = held_out("doc_id", 10)
+    scored = score_texts(documents, *fit_katz(documents.where(~fold)))
+    return scored.select("doc_id", fold.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     encoded = encode_texts(read_table(spark, data_dir, "documents"))
