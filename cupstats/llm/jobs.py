@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cupstats.llm.contamination import contaminated
 from cupstats.llm.encoding import encode_texts
 from cupstats.llm.katz import fit_katz, score_texts
 from cupstats.llm.language import fit_languages, predict_language
 from cupstats.llm.near_duplicates import near_duplicates
 from cupstats.llm.quality import fit_quality, score_quality
+from cupstats.llm.repeats import remove_repeats
 from cupstats.llm.tables import held_out, read_table
 from cupstats.llm.urls import judge_urls
 
@@ -75,3 +77,16 @@ URL_RULES = {
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is wanted, by ``URL_RULES`` or by the models learnt from them."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that reappears in a document, with substituted words tolerated."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 100 bytes that start earlier, and what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), 100).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.stop - r.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
