@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
 from cupstats.llm.words import BASE, hashed_words, mix
@@ -91,43 +92,66 @@ class Benchmark:
                 yield int(text), int(item), int(low + shift + best - offsets[text]), int(same.sum())
 
 
+def item_blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of the distinct items, one block of bounded size at a time."""
+    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(size // BLOCK_CHARS) + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield [r.item_id for r in rows], [lowered(pa.array([r.text])).to_pylist()[0] for r in rows]
+
+
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, beyond A-Z too."""
+    return pa.compute.utf8_lower(texts)
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word`` and ``agreeing_words`` of every leaked item.
 
     An item counts as leaked into a text if at least 12 of some 15 successive
     words agree in place; items shorter than 15 words need the same share of all
     their words, and those shorter than the shortest mask (7 words) are not told
-    from ordinary phrases.  ``first_word`` is where the best such window starts
-    in the text.  An item found at several places of a text is reported once, at
-    its best match.  Case is ignored.  Null and empty texts match nothing; repeated rows are
-    reported once.
+    from ordinary phrases.  Case is ignored.  ``first_word`` is where the best
+    such window starts in the text.  An item found at several places of a text
+    is reported once, at its best match.  Null and empty texts match nothing;
+    repeated rows are reported once.
     """
-    items = benchmark.select("item_id", F.lower("text").alias("text")).where("item_id is not null and text is not null").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_CHARS) + 1
-
-    def find(block: int):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        ids, texts = [r.item_id for r in rows], [r.text for r in rows]
-
+    def finder(ids: list[int], texts: list[str]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Benchmark(ids, texts)
             for batch in batches:
-                doc_ids = batch.column("doc_id")
-                for words in hashed_words(batch.column("text")):
+                for words in hashed_words(lowered(batch.column("text"))):
                     found = list(known.verified(words.hashes, words.offsets))
                     text, item, first, same = (np.array(x, np.int64) for x in zip(*found)) if found \
                         else (np.zeros(0, np.int64),) * 4
-                    yield pa.record_batch({"doc_id": doc_ids.take(pa.array(text + words.first)),
+                    yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(text + words.first)),
                                            "item_id": known.ids[item], "first_word": first,
                                            "agreeing_words": same})
         return search
 
-    lowered = documents.select("doc_id", F.lower("text").alias("text"))
     found = None
-    for block in range(blocks):
-        part = lowered.mapInArrow(
-            find(block), "doc_id long, item_id long, first_word long, agreeing_words long")
+    for ids, texts in item_blocks(benchmark):
+        part = documents.select("doc_id", "text").mapInArrow(
+            finder(ids, texts), "doc_id long, item_id long, first_word long, agreeing_words long")
         found = part if found is None else found.union(part)
     best = F.max_by(F.struct("first_word", "agreeing_words"), F.struct("agreeing_words", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+
+
+def clean_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, into which no item leaked."""
+    def cleaner(ids: list[int], texts: list[str]):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = Benchmark(ids, texts)
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                for words in hashed_words(lowered(batch.column("text"))):
+                    clean[[words.first + text for text, *_ in known.verified(words.hashes, words.offsets)]] = False
+                yield batch.filter(pa.array(clean))
+        return keep
+
+    for ids, texts in item_blocks(benchmark):
+        documents = documents.mapInArrow(cleaner(ids, texts), documents.schema)
+    return documents

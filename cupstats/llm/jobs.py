@@ -7,13 +7,15 @@ fold by the crc32 of the id lets a model be judged on rows it never saw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cupstats.llm.contamination import contaminated
 from cupstats.llm.encoding import encode_texts
+from cupstats.llm.hamming import nearest_codes
 from cupstats.llm.katz import fit_katz, score_texts
 from cupstats.llm.language import fit_languages, predict_language
 from cupstats.llm.near_duplicates import near_duplicates
+from cupstats.llm.personal_data import find_personal_data
 from cupstats.llm.quality import fit_quality, score_quality
 from cupstats.llm.repeats import remove_repeats
 from cupstats.llm.tables import held_out, read_table
@@ -90,3 +92,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.stop - r.start).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the known kinds, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.concat("base", "added")).alias("spans"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by sign code, of every fiftieth vector."""
+    return nearest_codes(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=10)

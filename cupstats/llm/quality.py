@@ -233,3 +233,12 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                                    "score": model.scores(batch.column("text"))})
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def good_texts(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, whose text scores at least ``threshold``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column("text")) >= threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
