@@ -40,6 +40,9 @@ SLACK = 4.0
 # how much two sets differ and are small enough to ride along in inverted lists.
 PARTS = 512
 BITS = [f"bits_{i}" for i in range(PARTS // 64)]
+# Flipped in retained values, so that they sort as signed numbers in the order
+# of the hashes, by which sketches are cut.
+TOP_BIT = np.uint64(1 << 63)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,7 +85,7 @@ def sketch_texts(documents: DataFrame, size: int = SHINGLE_WORDS, retained: int
                 "n_shingles": counts.astype(np.int64),
                 "total": (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64),
                 "other": (other[offsets[1:]] - other[offsets[:-1]]).view(np.int64),
-                "sketch": pa.ListArray.from_arrays(ends.astype(np.int32), found[place].view(np.int64))})
+                "sketch": pa.ListArray.from_arrays(ends.astype(np.int32), (found[place] ^ TOP_BIT).view(np.int64))})
             done += len(counts)
 
     return documents.select("doc_id", "text").mapInArrow(

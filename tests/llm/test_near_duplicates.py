@@ -49,6 +49,17 @@ def test_equals_comparing_all_pairs(texts_of):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_texts_that_hold_another_at_the_limit(texts_of):
+    for percent in (80, 85):
+        texts = []
+        for pair in range(204):  # the longer text has 80 to 130 shingles, the shorter one just enough of them
+            whole = 80 + pair % 51
+            words = [f"{pair}w{i}" for i in range(whole + 4)]
+            texts += [" ".join(words), " ".join(words[:-(-whole * percent // 100) + 4])]
+        found = {r.doc_id: r.component_id for r in near_duplicates(texts_of(*texts), percent).collect()}
+        assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_rows_and_empty_table(texts_of):
     twice = texts_of("a b c d e f", "a b c d e f", ids=[4, 4])
     assert [(r.component_id, r.kept) for r in near_duplicates(twice).collect()] == [(4, True)] * 2
