@@ -1,60 +1,72 @@
-"""Text probability under a Katz back-off model of all words.
-
-The model counts every training token.  Good-Turing discounts take probability
-from what was seen and give it to what was not; an n-gram without a count backs
-off to the next shorter one, with a weight that makes each history's
-probabilities add up to one exactly.
-
-Pairs are counted between *classes*: every word with at least ``1 / FREQUENT`` of
-all training tokens is a class of its own, and rarer words, unknown ones included,
-are classed by their last letters; inside such a class the full word counts
-decide.  There are thus at most ``FREQUENT + ENDINGS`` classes at any corpus size,
-and the table of their pairs is small enough to send to every task, while the
-word counts grow with the corpus and are joined.
+"""Text probability under a Katz back-off model of all words and word pairs.
+
+The model counts every training token and every pair of neighbours.  Good-Turing
+discounts take probability from what was seen and give it to what was not; a pair
+without a count backs off to its second word's own probability, with a weight that
+makes the probabilities after each word add up to one exactly.
+
+Every token starts from that back-off, which only needs one value for each word:
+its own probability times its weight as the word before.  Pairs with a count then
+add a *gain*, the log-ratio between their estimate and the back-off.  So a text is
+scored by joining its distinct words and its distinct pairs to one value each.
+
+Both tables grow with the corpus and stay distributed.  Pairs are counted and
+looked up in parts of their hash range, one after another, so that the shuffle
+files of only one part are on disk at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cupstats.llm.tables import stored
-from cupstats.llm.words import LOWER, hashed_words, mix
+from cupstats.llm.words import BASE, hashed_words, mix, prefix_hashes, range_hashes
 
-FREQUENT = 2_048
-# Words with at least this share of all tokens have their counts sent to every
-# task (at most as many words); the counts of the others are joined.
-COMMON = 65_536
+# Words with at least this share of all tokens have their values sent to every
+# task (at most as many words); the values of the others are joined.
+COMMON = 1 << 18
 # Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
 FLUSH = 1 << 21
+# A part of the pairs is looked up for each so many training tokens, up to
+# ``PARTS``; two parts are counted together.
+PART_TOKENS = 20_000_000
+PARTS = 6
 
-# A word's token is its hash with the lowest bits replaced by its ending.
-ENDINGS = 256
-END = np.uint64(0x656E64206F660000)  # stands for the end of a text
-STOP, START = ENDINGS, ENDINGS + 1   # classes after the endings; START only ever precedes
-MARK = np.zeros(256, bool)
-MARK[[*b".,;:!?)"]] = True
+END = np.uint64(0x656E64206F660000)    # stands for the end of a text
+START = np.uint64(0x7374617274206F66)  # only ever precedes a word
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slices of texts: hashed words with an end after each text's last, and offsets."""
     for words in hashed_words(texts):
-        last = words.end - 1
-        last = np.maximum(last - MARK[words.data[last]], words.start)
-        letters = LOWER[words.data[[last, np.maximum(last - 1, words.start)]]].astype(np.uint64)
-        ending = mix(letters[0] * np.uint64(256) + letters[1]) % np.uint64(ENDINGS)
         ends = words.offsets[1:] + np.arange(1, len(words.offsets))
         out = np.full(ends[-1], END, np.uint64)
-        out[np.arange(len(words.hashes)) + words.owners] = words.hashes // np.uint64(ENDINGS) * np.uint64(ENDINGS) + ending
+        out[np.arange(len(words.hashes)) + words.owners] = words.hashes
         yield out, np.concatenate([[0], ends])
 
 
+def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mix(before * BASE + token)
+
+
+def neighbours(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The token before each one, ``START`` for a text's first."""
+    before = np.concatenate([[START], token[:-1]])
+    before[offsets[:-1]] = START
+    return before
+
+
+def part_of(key: np.ndarray, parts: int) -> np.ndarray:
+    return (key >> np.uint64(33)) % np.uint64(parts)
+
+
 def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Distinct keys with their counts, at most about ``FLUSH`` keys held at a time."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -71,11 +83,11 @@ def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
             keys, counts = merge(pending)
             pending = []
             if len(keys) > FLUSH:
-                yield pa.record_batch({"key": keys, "n": counts})
+                yield pa.record_batch({"word": keys, "n": counts})
                 keys, counts = keys[:0], counts[:0]
     if pending:
         keys, counts = merge(pending)
-    yield pa.record_batch({"key": keys, "n": counts})
+    yield pa.record_batch({"word": keys, "n": counts})
 
 
 def discounts(repeated: dict[int, int]) -> np.ndarray:
@@ -93,72 +105,97 @@ def discounts(repeated: dict[int, int]) -> np.ndarray:
     return kept
 
 
+def discounted(n: Column, kept: np.ndarray) -> Column:
+    """What the discounts leave of a count."""
+    share = F.lit(1.0)
+    for r in range(1, DISCOUNTED + 1):
+        share = F.when(n == r, float(kept[r])).otherwise(share)
+    return share * n
+
+
 @dataclass
 class Katz:
-    """Word statistics and the log-probabilities of all pairs of classes."""
+    """Totals of the training texts and the values of common words."""
 
     train_tokens: int
     distinct: int
     kept: np.ndarray      # discounts of word counts
     scale: float          # makes all word probabilities add up to one
-    unknown: np.ndarray   # probability of all words never seen, by ending
+    unknown: float        # probability of all words never seen
+    parts: int            # of the pairs' hash range
     words: np.ndarray     # common words, sorted hashes
     counts: np.ndarray
-    classes: np.ndarray   # words that are classes, sorted hashes
-    log_rare: np.ndarray | None = None  # log10 probability of all rare words, by ending
-    pairs: np.ndarray | None = None  # log10 P(class | class before), by the class before
-
-    @property
-    def size(self) -> int:
-        """Number of classes."""
-        return START + 1 + len(self.classes)
-
-    def class_of(self, token: np.ndarray) -> np.ndarray:
-        out = (token % np.uint64(ENDINGS)).astype(np.int64)
-        if len(self.classes):
-            place = np.minimum(np.searchsorted(self.classes, token), len(self.classes) - 1)
-            out = np.where(self.classes[place] == token, START + 1 + place, out)
-        out[token == END] = STOP
-        return out
-
-    def class_pairs(self, token: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class before each token (``START`` for a text's first) and its own."""
-        own = self.class_of(token)
-        before = np.concatenate([[START], own[:-1]])
-        before[offsets[:-1]] = START
-        return before, own
-
-    def count_of(self, token: np.ndarray) -> np.ndarray:
-        """Training counts of common words, -1 for others."""
+    values: np.ndarray | None = None  # log10 of own probability times back-off weight
+    start: float = 0.0    # log10 of the back-off weight at a text's start
+
+    def place(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where tokens are among the common words, and whether they are."""
         if not len(self.words):
-            return np.full(len(token), -1)
+            return np.zeros(len(token), np.int64), np.zeros(len(token), bool)
         place = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
-        return np.where(self.words[place] == token, self.counts[place], -1)
-
-    def probability(self, n: np.ndarray) -> np.ndarray:
-        """Probability of a word seen ``n`` times, at least once."""
-        kept = np.where(n <= DISCOUNTED, self.kept[np.clip(n, 0, DISCOUNTED)], 1.0)
-        return kept * n * (self.scale / max(self.train_tokens, 1))
+        return place, self.words[place] == token
 
     def own_probability(self, n: Column) -> Column:
-        """The same as a column."""
-        kept = F.lit(1.0)
-        for r in range(1, DISCOUNTED + 1):
-            kept = F.when(n == r, float(self.kept[r])).otherwise(kept)
-        return kept * n * (self.scale / max(self.train_tokens, 1))
+        """Probability of a word seen ``n`` times, at least once."""
+        return discounted(n, self.kept) * (self.scale / max(self.train_tokens, 1))
 
     def base(self, n: np.ndarray) -> np.ndarray:
         """log10 of the plain estimate that adds a tenth to every count."""
         return np.log10((n + 0.1) / (self.train_tokens + 0.1 * (self.distinct + 1)))
 
 
-def count_keys(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``key`` and ``n`` over all tokens; ``keys(token, offsets)`` gives each token's key."""
+@dataclass
+class NGrams:
+    """``words``: ``word``, ``n``, ``own``, ``weight``; ``pairs``: ``key``, ``gain``, two parts a table."""
+
+    words: DataFrame
+    pairs: list[DataFrame]
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n`` over all tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from summed(keys(token, offsets) for batch in batches
-                          for token, offsets in tokens(batch.column("text")))
+        yield from summed(token.view(np.int64) for batch in batches for token, _ in tokens(batch.column("text")))
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+def count_pairs(texts: DataFrame, model: Katz, words: DataFrame, table: int) -> DataFrame:
+    """``key``, ``before``, ``n`` and the second word's own count, for two parts of the pairs.
+
+    Pairs are dealt out by their second word, whose count is joined there.  Those
+    that end in a common word are dealt out by themselves and bring its count.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merged() -> pa.RecordBatch:
+            key, before, word = map(np.concatenate, zip(*held))
+            key, first, n = np.unique(key, return_index=True, return_counts=True)
+            place, common = model.place(word[first])
+            known = np.zeros(len(key), np.int64)
+            known[common] = model.counts[place[common]]
+            return pa.record_batch({
+                "place": np.where(common, key, word[first]).view(np.int64), "key": key.view(np.int64),
+                "before": before[first].view(np.int64), "known": known, "n": n})
+
+        for batch in batches:
+            for token, offsets in tokens(batch.column("text")):
+                before = neighbours(token, offsets)
+                key = pair_keys(before, token)
+                mine = part_of(key, model.parts) // np.uint64(2) == table
+                held.append((key[mine], before[mine], token[mine]))
+                if sum(len(h[0]) for h in held) > FLUSH:
+                    yield merged()
+                    held.clear()
+        if held:
+            yield merged()
+
+    counted = (texts.select("text").mapInArrow(count, "place long, key long, before long, known long, n long")
+               .repartition("place").groupBy("place", "key")
+               .agg(F.first("before").alias("before"), F.first("known").alias("known"), F.sum("n").alias("n")))
+    return counted.join(words.toDF("place", "joined"), "place", "left").select(
+        "key", "before", "n", F.when(F.col("known") > 0, F.col("known")).otherwise(F.col("joined")).alias("word_n"))
 
 
 def repeats(counts: DataFrame) -> dict[int, int]:
@@ -166,134 +203,147 @@ def repeats(counts: DataFrame) -> dict[int, int]:
     return {r.n: r["count"] for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
-def back_off(counts: np.ndarray, kept: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """P(class | class before) from pair counts and the classes' own probabilities.
+def back_off(pairs: DataFrame, model: Katz, kept: np.ndarray) -> DataFrame:
+    """For each word ``before`` others: log10 of its back-off ``weight`` and of what scales its pairs' counts.
 
-    What the discounts free is shared among the classes never seen after a
-    history, in proportion to their own probability.  A history followed by
-    every class, or by none, has its row scaled to one instead.
-    """
-    total = counts.sum(1, keepdims=True)
-    seen = counts / np.maximum(total, 1) * np.where(counts <= DISCOUNTED, kept[np.minimum(counts, DISCOUNTED)], 1.0)
-    unseen = np.where(counts > 0, 0.0, shorter)
-    room = unseen.sum(1, keepdims=True)
-    weight = np.where(room > 0, (1 - seen.sum(1, keepdims=True)) / np.where(room > 0, room, 1), 0)
-    out = seen + weight * unseen
-    # A history without any rare follower still leaves room for one.
-    out = np.maximum(out, 1e-12 * (shorter > 0))
-    return out / np.maximum(out.sum(1, keepdims=True), 1e-300)
-
-
-def fit_katz(texts: DataFrame) -> tuple[Katz, DataFrame]:
-    """The model of all ``texts`` and the table of their word counts (``word``, ``n``).
-
-    The counts are written as tables partitioned by ``length``, the number of
-    tokens in an n-gram.
+    What the discounts free, half a count at least, is shared among the words
+    never seen after it, in proportion to their own probability.
     """
-    def save(counts: DataFrame, length: int) -> DataFrame:
-        return stored(counts.withColumn("length", F.lit(length)), "ngram-counts", "length").drop("length")
-
-    counted = save(count_keys(texts, lambda token, _: token.view(np.int64)), 1)
+    total, left = F.col("total"), F.col("left")
+    free = F.greatest(1 - left / total, 0.5 / total)
+    weight = free / F.greatest(1 - F.col("followers"), F.lit(model.unknown))
+    return (pairs.groupBy("before")
+            .agg(F.sum("n").alias("total"), F.sum(discounted(F.col("n"), kept)).alias("left"),
+                 F.sum(model.own_probability(F.col("word_n"))).alias("followers"))
+            .select("before", F.log10(weight).alias("weight"), F.log10((1 - free) / left).alias("scale")))
+
+
+def fit_katz(texts: DataFrame) -> tuple[Katz, NGrams]:
+    """The model of all ``texts`` and its tables of words and pairs."""
+    counted = stored(count_words(texts), "word-counts")
     distinct, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = sorted((r.key % 2**64, r.n) for r in counted.where(F.col("n") * COMMON >= n_tokens).collect())
-    words, counts = np.array([w for w, _ in common], np.uint64), np.array([n for _, n in common], np.int64)
+    is_common = (F.col("n") * COMMON >= n_tokens) | (F.col("word") == int(END))
 
     few = repeats(counted)
     kept = discounts(few)
     freed = sum((1 - kept[r]) * r * few.get(r, 0) for r in range(1, DISCOUNTED + 1)) / max(n_tokens, 1)
     unknown = max(freed, 0.5 / max(n_tokens, 1)) if n_tokens else 1.0
-    # Words never seen are taken to end like the words seen once.
-    ending = F.pmod("key", F.lit(ENDINGS))
-    once = np.full(ENDINGS, 1e-3)
-    for row in counted.where("n = 1").groupBy(ending.alias("ending")).count().collect():
-        once[row.ending] += row["count"]
-    model = Katz(n_tokens, distinct, kept, (1 - unknown) / max(1 - freed, 1e-9), unknown * once / once.sum(),
-                 words, counts, words[(counts * FREQUENT >= n_tokens) & (words != END)])
-
-    single = np.zeros(model.size)
-    single[:ENDINGS] = model.unknown
-    for row in (counted.where(F.col("key") != int(END)).groupBy(ending.alias("ending"))
-                .agg(F.sum(model.own_probability(F.col("n"))).alias("p")).collect()):
-        single[row.ending] += row.p
-    single[START + 1:] = model.probability(model.count_of(model.classes))
-    np.subtract.at(single, (model.classes % np.uint64(ENDINGS)).astype(int), single[START + 1:])
-    single[:ENDINGS] = np.maximum(single[:ENDINGS], model.unknown)
-    ends = counted.where(F.col("key") == int(END)).first()
-    single[STOP] = model.probability(np.array(ends.n)) if ends else 0
-    model.log_rare = np.log10(single[:ENDINGS])
-
-    size = model.size
-
-    def pair(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        before, own = model.class_pairs(token, offsets)
-        return before * size + own
-
-    pairs = save(count_keys(texts, pair), 2)
-    table = np.zeros(size * size, np.int64)
-    for row in pairs.collect():
-        table[row.key] = row.n
-    model.pairs = np.log10(np.maximum(
-        back_off(table.reshape(size, size), discounts(repeats(pairs)), single), 1e-300)).astype(np.float32)
-    return model, counted.withColumnRenamed("key", "word")
-
-
-def score_texts(documents: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
-    """log10 probability of every whole text, and that of a plain word model.
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` and ``score``.  A token is looked up after
-    the class before it; if it is rare, its share of the rare class follows from
-    its own count, which is joined from ``counts`` unless the word is common.
-    A null text counts as empty and has only its end.  Repeated rows are scored
-    one by one; other columns are ignored.
-    """
+    def common(table: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+        found = table.where(is_common).select("word", value).toArrow()
+        word, values = np.asarray(found["word"]).view(np.uint64), np.asarray(found[value])
+        order = np.argsort(word)
+        return word[order], values[order]
+
+    model = Katz(n_tokens, distinct, kept, (1 - unknown) / max(1 - freed, 1e-9), unknown,
+                 min(PARTS, 1 + n_tokens // PART_TOKENS), *common(counted, "n"))
+
+    tables = [stored(count_pairs(texts, model, counted, i), "pair-counts") for i in range((model.parts + 1) // 2)]
+    pairs = reduce(DataFrame.union, tables)
+    kept = discounts(repeats(pairs))
+    befores = stored(back_off(pairs, model, kept), "back-off-weights")
+    words = stored(counted.join(befores.select(F.col("before").alias("word"), "weight"), "word", "left").select(
+        "word", "n", F.log10(model.own_probability(F.col("n"))).alias("own"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight")), "word-values")
+    start = befores.where(F.col("before") == int(START)).first()
+    model = replace(model, values=common(words.withColumn("value", F.col("own") + F.col("weight")), "value")[1],
+                    start=start.weight if start else 0.0)
+    gain = (F.log10(discounted(F.col("n"), kept) / model.own_probability(F.col("word_n")))
+            + F.col("scale") - F.col("weight"))
+    return model, NGrams(words, [t.join(befores, "before").select("key", gain.cast("float").alias("gain"))
+                                 for t in tables])
+
+
+def text_keys(ids: pa.Array, token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A key for each text that only rows with the same id and the same words share."""
+    content = range_hashes(prefix_hashes(token), offsets[:-1], offsets[1:])
+    return mix(content + mix(np.asarray(ids.fill_null(-1)).astype(np.int64).view(np.uint64)))
+
+
+def distinct_in_texts(value: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct values, their text and how often they occur in it."""
+    order = np.lexsort((value, owner))
+    value, owner = value[order], owner[order]
+    fresh = np.ones(len(value), bool)
+    fresh[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(fresh)
+    return value[first], owner[first], np.diff(np.append(first, len(value)))
+
+
+def score_words(documents: DataFrame, model: Katz, words: DataFrame) -> DataFrame:
+    """Sums over the words of each text, as if all its pairs backed off."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
             for token, offsets in tokens(batch.column("text")):
                 texts = len(offsets) - 1
                 owner = np.repeat(np.arange(texts), np.diff(offsets))
-                before, own = model.class_pairs(token, offsets)
-                n = model.count_of(token)
-                common = n >= 0
-                inside = np.zeros(len(own))
-                rare = own < ENDINGS
-                inside[rare] = -model.log_rare[own[rare]]
-                inside[rare & common] += np.log10(model.probability(n[rare & common]))
-                sums = [np.bincount(owner, x, texts) for x in
-                        (common, np.where(common, model.base(np.maximum(n, 0)), 0), model.pairs[before, own] + inside)]
                 ids = batch.column("doc_id").slice(done, texts)
                 done += texts
-                rows = np.arange(row, row + texts)
-                row += texts
+                rows = text_keys(ids, token, offsets)
+                place, common = model.place(token)
+                known, whose = place[common], owner[common]
                 # One row per text with what is known here, under a key of its own ...
-                nothing = np.zeros(texts, np.int64)
                 yield pa.record_batch({
-                    "row": rows, "doc_id": ids, "word": mix(rows.astype(np.uint64)).view(np.int64), "times": nothing,
-                    "n_tokens": np.diff(offsets), "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
-                # ... and one for each of its other words, whose counts are joined.
-                order = np.lexsort((token[~common], owner[~common]))
-                word, text = token[~common][order], owner[~common][order]
-                fresh = np.ones(len(word), bool)
-                fresh[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
-                first = np.flatnonzero(fresh)
-                none = np.zeros(len(first), np.int64)
+                    "row": rows.view(np.int64), "doc_id": ids, "word": mix(rows).view(np.int64),
+                    "times": np.zeros(texts, np.int64), "copies": np.ones(texts, np.int64), "n_tokens": np.diff(offsets),
+                    "n_known": np.bincount(whose, minlength=texts),
+                    "base": np.bincount(whose, model.base(model.counts[known]), texts).astype(float),
+                    "score": np.bincount(whose, model.values[known], texts) + model.start})
+                # ... and one for each of its other words, whose values are joined.
+                word, text, times = distinct_in_texts(token[~common], owner[~common])
+                none = np.zeros(len(word), np.int64)
                 yield pa.record_batch({
-                    "row": rows[text[first]], "doc_id": ids.take(pa.array(text[first])),
-                    "word": word[first].view(np.int64), "times": np.diff(np.append(first, len(word))),
-                    "n_tokens": none, "n_known": none, "base": none.astype(float), "score": none.astype(float)})
+                    "row": rows[text].view(np.int64), "doc_id": ids.take(pa.array(text)), "word": word.view(np.int64),
+                    "times": times, "copies": none, "n_tokens": none, "n_known": none,
+                    "base": none.astype(float), "score": none.astype(float)})
 
     parts = documents.select("doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, word long, times long, n_tokens long, n_known long, base double, score double")
-    n = F.coalesce("n", F.lit(0))
-    unknown = F.element_at(F.array(*map(F.lit, model.unknown.tolist())),
-                           (F.pmod("word", F.lit(ENDINGS)) + 1).cast("int"))
-    own = F.when(n > 0, model.own_probability(n)).otherwise(unknown)
+        score, "row long, doc_id long, word long, times long, copies long, n_tokens long, n_known long, "
+               "base double, score double")
+    n, times = F.coalesce("n", F.lit(0)), F.col("times")
     plain = (n + 0.1) / (model.train_tokens + 0.1 * (model.distinct + 1))
-    return (parts.join(counts, "word", "left").groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * F.log10(plain)).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * F.log10(own)).alias("score")).drop("row"))
+    value = F.coalesce(F.col("own") + F.col("weight"), F.lit(float(np.log10(model.unknown))))
+    return parts.join(words, "word", "left").groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), F.max("n_tokens").alias("n_tokens"),
+        F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + times * F.log10(plain)).alias("base"), F.sum(F.col("score") + times * value).alias("score"))
+
+
+def score_pairs(documents: DataFrame, model: Katz, pairs: DataFrame, part: int) -> DataFrame:
+    """``row`` and the summed gain of the text's pairs in one part of the hash range."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for token, offsets in tokens(batch.column("text")):
+                rows = text_keys(batch.column("doc_id").slice(done, len(offsets) - 1), token, offsets)
+                done += len(rows)
+                key = pair_keys(neighbours(token, offsets), token)
+                mine = np.flatnonzero(part_of(key, model.parts) == part)
+                key, text, times = distinct_in_texts(key[mine], np.searchsorted(offsets, mine, side="right") - 1)
+                yield pa.record_batch({"key": key.view(np.int64), "row": rows[text].view(np.int64),
+                                       "times": times.astype(np.int32)})
+
+    own = documents.select("doc_id", "text").mapInArrow(split, "key long, row long, times int")
+    here = pairs.where(F.shiftrightunsigned("key", 33) % model.parts == part)
+    return own.join(here, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("gain").cast("double")).alias("gain"))
+
+
+def score_texts(documents: DataFrame, model: Katz, ngrams: NGrams) -> DataFrame:
+    """log10 probability of every whole text, and that of a plain word model.
+
+    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` and ``score``.  A null text counts as empty
+    and has only its end.  Repeated rows each get a row; other columns are ignored.
+    """
+    gains = [stored(score_pairs(documents, model, ngrams.pairs[part // 2], part), "pair-gains")
+             for part in range(model.parts)]
+    gain = reduce(DataFrame.union, gains).groupBy("row").agg(F.sum("gain").alias("gain"))
+    copies = F.col("copies")
+    return (score_words(documents, model, ngrams.words).join(gain, "row", "left")
+            # Rows with the same id and words were summed up together.
+            .select("doc_id", "n_tokens", (F.col("n_known") / copies).cast("long").alias("n_known"),
+                    F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+                    (F.col("base") / copies).alias("base_score"),
+                    ((F.col("score") + F.coalesce("gain", F.lit(0.0))) / copies).alias("score"),
+                    F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("copy")).drop("copy"))

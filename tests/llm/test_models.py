@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cupstats.llm.katz import fit_katz, score_texts
+from cupstats.llm import katz
+from cupstats.llm.katz import END, START, fit_katz, pair_keys, score_texts
 from cupstats.llm.language import fit_languages, predict_language, suffix_automaton
 from cupstats.llm.quality import fit_quality, good_texts, score_quality
 from cupstats.llm.urls import judge_urls
@@ -98,11 +99,32 @@ def test_back_off_weights_are_normalised_and_help(texts_of):
     words = {lang: sentence(rng, lang, 12).split() for lang in LETTERS}
     texts = [" ".join(rng.choices(words[rng.choice(list(LETTERS))], k=80)) for _ in range(200)]
     model, counts = fit_katz(texts_of(*texts[:150]))
-    assert np.allclose((10.0 ** model.pairs.astype(float)).sum(1), 1, atol=1e-4)
+    table = counts.words.toPandas()
+    gains = {r.key: r.gain for pairs in counts.pairs for r in pairs.collect()}
+    word = table.word.to_numpy().view(np.uint64)
+    before = [(w, b) for w, b in zip(word, table.weight) if w != END] + [(START, model.start)]
+    for one, weight in before:
+        gain = [gains.get(k, 0.0) for k in pair_keys(np.full(len(word), one), word).view(np.int64).tolist()]
+        assert (10 ** (table.own + gain)).sum() + model.unknown == pytest.approx(10 ** -weight, rel=1e-4)
     rows = score_texts(texts_of(*texts[150:]), model, counts).collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("part_tokens", [20_000_000, 1_000])
+def test_pairs_of_rare_words_count(texts_of, monkeypatch, part_tokens):
+    monkeypatch.setattr(katz, "PART_TOKENS", part_tokens)
+    monkeypatch.setattr(katz, "COMMON", 100)
+    # Every word is rare and ends alike, so only the pairs themselves tell the two orders apart.
+    pairs = [(f"a{i}xx", f"b{i}xx") for i in range(400)]
+    model, counts = fit_katz(texts_of(*[f"{a} {b}" for a, b in pairs for _ in range(3)]))
+    assert sum(t.count() for t in counts.pairs) == 3 * len(pairs)
+    seen, mixed = f"{pairs[0][0]} {pairs[0][1]}", f"{pairs[0][0]} {pairs[1][1]}"
+    found = score_texts(texts_of(seen, mixed, seen, seen, ids=[1, 2, 3, 3]), model, counts).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert sorted(r.doc_id for r in found) == [1, 2, 3, 3]
+    assert scores[1] == pytest.approx(scores[3]) and scores[1] > scores[2] + 2
+
+
 def test_probability_without_training_texts(texts_of):
     model, counts = fit_katz(texts_of("a").where("false"))
     row = score_texts(texts_of("a b"), model, counts).first()
