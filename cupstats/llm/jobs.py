@@ -15,9 +15,12 @@ from cupstats.llm.hamming import nearest_codes
 from cupstats.llm.katz import fit_katz, score_texts
 from cupstats.llm.language import fit_languages, predict_language
 from cupstats.llm.near_duplicates import near_duplicates
+from cupstats.llm.packing import pack_texts
+from cupstats.llm.periodic import periodic_runs
 from cupstats.llm.personal_data import find_personal_data
 from cupstats.llm.quality import fit_quality, score_quality
 from cupstats.llm.repeats import remove_repeats
+from cupstats.llm.resampling import resample
 from cupstats.llm.tables import held_out, read_table
 from cupstats.llm.urls import judge_urls
 
@@ -113,3 +116,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by sign code, of every fiftieth vector."""
     return nearest_codes(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=10)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn to resemble the benchmark texts, and every document's score."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return pack_texts(read_table(spark, data_dir, "documents"), 2048)
+
+
+def document_runs(documents: DataFrame) -> DataFrame:
+    """The longest run of each text that repeats itself at once, and digests of all runs and of what is left."""
+    found = periodic_runs(documents)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with numpy.
 
 A word is a maximal run of bytes other than space and ``\\x09``-``\\x0D`` in the
-text's UTF-8 form, with A-Z lower-cased.  Words are compared by a 64-bit
+text's UTF-8 form, with A-Z lower-cased, unless a caller asks for other tables.  Words are compared by a 64-bit
 polynomial hash: prefix sums of ``value[byte] * BASE**position`` give the hash
 of any byte range with one subtraction and one multiplication, so a slice of
 many texts is split and hashed without a Python loop over words.
@@ -26,6 +26,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -108,13 +109,18 @@ class Words:
         return np.repeat(np.arange(self.last - self.first), self.counts)
 
 
-def hashed_words(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """The hashed words of every text, slice by slice of about ``limit`` bytes."""
+def hashed_words(texts: pa.Array, limit: int = SLICE_BYTES, between: np.ndarray = SPACE,
+                 letters: np.ndarray = LOWER) -> Iterator[Words]:
+    """The hashed words of every text, slice by slice of about ``limit`` bytes.
+
+    ``between`` marks the bytes that separate words, and ``letters`` has the byte
+    that each byte counts as.
+    """
     offsets, data = text_bytes(texts)
     for first, last in slices(offsets, limit):
         bounds = offsets[first:last + 1] - offsets[first]
         part = data[offsets[first]:offsets[last]]
-        space = SPACE[part]
+        space = between[part]
         edge = np.ones(len(part) + 1, bool)
         edge[1:-1] = space[:-1]
         edge[bounds] = True
@@ -122,7 +128,7 @@ def hashed_words(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
         edge[1:-1] = space[1:]
         edge[bounds] = True
         end = np.flatnonzero(edge[1:] & ~space) + 1
-        prefix = prefix_hashes(BYTE_VALUES[LOWER[part]])
+        prefix = prefix_hashes(BYTE_VALUES[letters[part]])
         yield Words(first, last, range_hashes(prefix, start, end), np.searchsorted(start, bounds),
                     part, start, end)
 
