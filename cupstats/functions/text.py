@@ -1,13 +1,18 @@
 """Text column functions.
 
 All of these are built-in Spark expressions, so they run inside whole-stage
-code generation on the executors; none of them calls back into Python.
+code generation on the executors.  Only Unicode composition, which Spark lacks,
+calls Python, and only with the few values that need it.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cupstats.functions._util import ColumnOrName, col
 
@@ -44,6 +49,26 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.nullif(F.trim(col(c)), F.lit(""))
 
 
+def single_spaced(c: ColumnOrName) -> Column:
+    """Make each run of white space, no-break spaces included, one space; trim; an empty result becomes NULL."""
+    return F.nullif(F.trim(F.regexp_replace(col(c), r"(?U)\s+", " ")), F.lit(""))
+
+
+@F.pandas_udf(T.StringType())
+def _compose(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v), na_action="ignore")
+
+
+def composed(c: ColumnOrName) -> Column:
+    """Composed Unicode (NFC), so that an accented letter is one character however it was typed.
+
+    Text below U+0300, the first combining mark, is composed as it is and is not
+    sent to Python.
+    """
+    value = col(c)
+    return F.coalesce(_compose(F.when(value.rlike(r"[^\x{0000}-\x{02FF}]"), value)), value)
+
+
 def title_case(c: ColumnOrName) -> Column:
     """Title-case text on Unicode word boundaries.
 

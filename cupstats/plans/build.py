@@ -244,9 +244,10 @@ def last_stages(players: DataFrame, sides: DataFrame, by: Sequence[str] = ()) ->
     row of a group comes from the side that is greatest in (kick-off, highest
     player row of that side, home before away, match row); repeated cup rows
     only duplicate a side and do not change its stage.  Player keys without a
-    side would form NULL-year groups with a NULL stage; they are left out,
-    since a fact row that finds no group gets the same NULL.  Every group
-    left is a (year, team initials) key of ``sides``.
+    side belong to the group without a year, like those of a match without one.
+    Groups that hold no side at all are left out, since a fact row that finds
+    no group gets the same NULL stage; so every group is a (year, team
+    initials) key of ``sides``.
     """
     keys = [*by, *SIDE_KEYS]
     per_key = players.groupBy(*keys).agg(F.max("src_row").alias("player_row")).alias("p")
@@ -259,9 +260,9 @@ def last_stages(players: DataFrame, sides: DataFrame, by: Sequence[str] = ()) ->
         F.col("s.match_row").alias("match_row"), F.col("s.stage").alias("stage"))
     order = [*nulls_last("datetime"), F.col("player_row"), F.col("home_away") == F.lit("away"),
              F.col("match_row")]
-    return (candidates.where(F.col("year").isNotNull())
-            .groupBy(*by, "year", "team_initials")
-            .agg(F.max_by("stage", order_struct(order)).alias("_last_stage")))
+    return (candidates.groupBy(*by, "year", "team_initials")
+            .agg(F.max_by("stage", order_struct(order)).alias("_last_stage"), F.count("match_row").alias("_sides"))
+            .where("_sides > 0").drop("_sides"))
 
 
 def team_outcome(fact: DataFrame, by: Sequence[str] = (),

@@ -75,3 +75,34 @@ def test_input_checks_name_every_broken_row(spark):
         ("players", 5, "orphan_player", None),
         ("players", 6, "orphan_player", None),
     }
+
+
+def test_newest_delivery_of_each_match_lineup_and_cup(spark, tmp_path):
+    """Three made-up workbooks and a truncated one on top of the stored sheets."""
+    def workbook(goals, names, cup_winner):
+        t = Tournament()
+        t.games = match_rows([(1, 2001, "01 Jun 2001 - 15:00", "Group A", "Old Arland", goals, 0, "Elmia", None, 10, 101, "ARL", None),
+                              (2, 2009, "05 Jul 2009 - 20:00", "Final", "Cestia", goals, 0, "Elmia", None, 30, 301, "CES", "ELM")])
+        t.players = [dict(p, player_name=n) for n in names for p in player_rows(t.games[:1])[:2]]
+        t.cups = [dict(t.cups[0], winner=cup_winner)]
+        return tournament_workbook(t)
+
+    day = "2026-03-0{} 10:00:00".format
+    files = spark.createDataFrame([
+        ("b.xlsx", day(2), workbook(5, [], "B")), ("a.xlsx", day(2), workbook(4, ["Ana"], "A")),
+        ("z.xlsx", day(1), workbook(3, ["Zoe", "Zed"], "Z")), ("cut.xlsx", day(9), workbook(9, ["Cut"], "C")[:300]),
+    ], "path string, modified string, content binary").withColumn("modified", F.col("modified").cast("timestamp_ntz"))
+    root, t = str(tmp_path / "merged"), Tournament()
+    rows = {r.match_id: r for r in deliveries.merge_deliveries(files, *t.frames(spark), root).collect()}
+    assert len(rows) == 10
+    # The greater path is newer at the same time; b.xlsx has no lineup, so the lineup stays a.xlsx's.
+    assert tuple(rows[101]) == (101, "b.xlsx", 2, 4, "a.xlsx", 2, 2001, "Group A", "ARL", 5, None, 0)
+    assert (rows[301].deliveries, rows[301].lineup_path, rows[301].lineup_rows) == (3, None, 0)
+    assert (rows[102].path, rows[102].row_number, rows[102].deliveries, rows[102].lineup_rows) == (None, 2, 1, 4)
+
+    merged = {name: spark.read.parquet(os.path.join(root, name)) for name in ("players", "games", "cups", "unreadable")}
+    assert merged["games"].count() == 10
+    assert {r.player_name for r in merged["players"].where("match_id = 101").collect()} == {"Ana"}
+    assert merged["players"].count() == len(t.players) - 4 + 2
+    assert {r.year: r.winner for r in merged["cups"].collect()} == {2001: "B", 2005: "Borvia"}
+    assert [r.path for r in merged["unreadable"].collect()] == ["cut.xlsx"]

@@ -114,3 +114,14 @@ def test_players_without_any_match_give_unknown_all_cups_rate(spark):
     fact = fact_of(spark, t)
     r = rates(fact)["ARL"]
     assert (r.matches_played, r.matches_won) == (6, None)
+
+
+def test_a_match_without_a_year_keeps_its_last_stage(spark):
+    t = Tournament()
+    t.game(105)["year"] = None
+    stages = {(r.match_id, r.team_initials): r.team_outcome for r in fact_of(spark, t).collect()}
+    assert stages[105, "ARL"] == stages[105, "BOR"] == "Final"
+    # A lineup without a match belongs to the same group and, without a kick-off, comes last.
+    t.players.append(dict(t.players[0], src_row=999, match_id=999))
+    stages = {(r.match_id, r.team_initials): r.team_outcome for r in fact_of(spark, t).collect()}
+    assert (stages[105, "ARL"], stages[105, "BOR"]) == (None, "Final")
