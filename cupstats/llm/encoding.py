@@ -29,7 +29,7 @@ PATTERN = regex.compile(
 
 # Encoded words, and tested pairs of tokens, kept per Python worker.  A store is
 # emptied when full, so memory stays bounded; results do not depend on it.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 # Results go back to Spark for about this many bytes of text at a time.
 OUTPUT_BYTES = 1 << 22

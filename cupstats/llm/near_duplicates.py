@@ -105,7 +105,8 @@ def shared_at_least(count: Column, percent: int, retained: int) -> Column:
 def rarest_values(classes: DataFrame, percent: int, retained: int) -> DataFrame:
     """The inverted lists that have to be read: ``value``, ``doc_id``, what pairs are judged by first.
 
-    ``typical`` is higher the more other classes hold a text's retained values.
+    ``typical`` is higher the more other classes hold a text's retained values, and
+    ``looked_up`` has the values of all lists that hold the text, in the common order.
     """
     carried = ["doc_id", "n_shingles", *BITS]
     values = classes.select(*carried, F.explode("sketch").alias("value"))
@@ -117,9 +118,9 @@ def rarest_values(classes: DataFrame, percent: int, retained: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("common"),
                  F.sum("holders").alias("typical"))
             .join(classes.select(*carried), "doc_id")
-            .select(*carried, "typical", F.explode(
-                F.slice("common", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))).alias("entry"))
-            .select(*carried, "typical", "entry.value"))
+            .select(*carried, "typical",
+                    F.slice("common.value", F.lit(1), F.greatest(places, F.lit(0)).cast("int")).alias("looked_up"))
+            .select("*", F.explode("looked_up").alias("value")))
 
 
 def may_be_similar(percent: int) -> Column:
@@ -134,6 +135,11 @@ def may_be_similar(percent: int) -> Column:
     return sizes & (differing <= flipped + spread * SLACK)
 
 
+def met_first() -> Column:
+    """Whether this is the first of all lists that hold both texts, so that a pair is made once."""
+    return F.get(F.array_intersect("looked_up_a", "looked_up_b"), 0) == F.col("value")
+
+
 def sided(df: DataFrame, side: str) -> DataFrame:
     """``df`` with ``_a`` or ``_b`` after every column but ``value``."""
     return df.select(*[F.col(c) if c == "value" else F.col(c).alias(f"{c}_{side}") for c in df.columns])
@@ -142,7 +148,8 @@ def sided(df: DataFrame, side: str) -> DataFrame:
 def similar_texts(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``, ``text_a``, ``text_b``) whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few pairs at a time, since their texts are copied.
+        for batch in (whole.slice(i, 1_024) for whole in batches for i in range(0, len(whole), 1_024)):
             # A text of many pairs is cut into shingles once.
             ids = np.concatenate([np.asarray(batch.column(c)) for c in ("a", "b")])
             _, first, place = np.unique(ids, return_index=True, return_inverse=True)
@@ -206,10 +213,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE
                  .where((F.col("doc_id_a") != F.col("doc_id_b")) & may_be_similar(percent)).select(*pair).distinct())
 
     joined = components(near).toDF("doc_id", "root")
-    apart = index.join(joined, "doc_id", "left").select(*judged, "value", F.coalesce("root", "doc_id").alias("root"))
+    apart = index.join(joined, "doc_id", "left").select(
+        *judged, "looked_up", "value", F.coalesce("root", "doc_id").alias("root"))
     far = links(sided(apart, "a").join(sided(apart, "b"), "value")
                 .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("root_a") != F.col("root_b"))
-                       & may_be_similar(percent)).select(*pair).distinct())
+                       & may_be_similar(percent) & met_first()).select(*pair))
 
     roots = components(near.union(far))
     found = classes.join(roots.toDF("first", "root"), "first", "left").select(
