@@ -6,6 +6,11 @@ every segment has an index of its own.  Two codes that differ in fewer than
 So a search looks up all segment values within a growing radius, and a query is
 finished as soon as its last wanted neighbour, with its true distance, is
 nearer than anything not looked up yet can be.
+
+An index is keyed by the leading bits of a segment, as many as leave each key a
+fair number of codes.  A query asks for the keys within the radius, and the join
+compares the whole segments, so that lookups stay few in small tables and lists
+stay short in large ones.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cupstats.llm.tables import stored
 
 BITS = 16
+# Codes that share a key of the index, on average.
+CODES_PER_KEY = 64
 
 
 def binary_codes(vectors: DataFrame, segments: int) -> DataFrame:
@@ -49,34 +56,45 @@ def nearest_codes(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFram
     first = Window.partitionBy("code").orderBy("vec_id")
     groups = stored(codes.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= wanted)
                     .groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-codes")
-    total = groups.agg(F.sum(F.size("ids"))).first()[0] or 0
-    index = groups.select(F.posexplode("code").alias("segment", "value"), F.col("code").alias("other"), "ids")
+    total, distinct = groups.agg(F.sum(F.size("ids")), F.count("*")).first()
+    total = total or 0
+    key_bits = min(BITS, max(1, (distinct // CODES_PER_KEY).bit_length()))
+
+    def key(value: str) -> Column:
+        return F.shiftright(value, BITS - key_bits)
+
+    index = groups.select(F.posexplode("code").alias("segment", "value"), F.col("code").alias("other"), "ids").withColumn(
+        "key", key("value"))
     queries = codes.where(is_query)
 
-    waiting = stored(queries.select("code").distinct(), "open-queries")
+    # ``last`` is the distance of the last wanted neighbour found so far.
+    waiting = stored(queries.select("code").distinct().withColumn("last", F.lit(segments * BITS)), "open-queries")
     found, finished = None, []
     for radius in range(BITS + 1):
-        flips = F.filter(F.sequence(F.lit(0), F.lit((1 << BITS) - 1)), lambda x: F.bit_count(x) == radius)
-        lookups = waiting.select("code", F.posexplode("code").alias("segment", "own")).select(
-            "code", "segment", "own", F.explode(flips).alias("flip")).select(
-            "code", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
-        # A pair counts where its segments agree best, once.
+        flips = [str(x) for x in range(1 << key_bits) if x.bit_count() <= radius]
+        lookups = waiting.select("code", "last", F.posexplode("code").alias("segment", "own")).select(
+            "*", F.explode(F.split(F.lit(",".join(flips)), ",").cast("array<int>")).alias("flip")).select(
+            "code", "last", "segment", "own", key("own").bitwiseXOR(F.col("flip")).alias("key"))
+        # A pair counts where its segments agree best, once.  Lookups are many more
+        # than their table suggests, so neither side is sent to all tasks.
         apart = differing("code", "other")
-        hits = (lookups.join(index, ["segment", "value"]).withColumn("apart", apart)
-                .where((F.array_min("apart") == radius) & (F.array_position("apart", radius) == F.col("segment") + 1))
-                .select("code", F.explode("ids").alias("vec_id"),
-                        F.aggregate("apart", F.lit(0), lambda s, x: s + x).alias("distance")))
+        distance = F.aggregate(apart, F.lit(0), lambda s, x: s + x)
+        hits = (lookups.hint("merge").join(index, ["segment", "key"])
+                .where((F.bit_count(F.col("own").bitwiseXOR(F.col("value"))) == radius) & (distance <= F.col("last"))
+                       & (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1))
+                .select("code", F.explode("ids").alias("vec_id"), distance.alias("distance")))
         if found is not None:
             hits = hits.union(found.join(waiting, "code", "left_semi"))
         near = Window.partitionBy("code").orderBy("distance", "vec_id")
         found = stored(hits.withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= wanted).drop("rank"),
                        "nearest-codes")
         covered = segments * (radius + 1) - 1
-        done = (found.groupBy("code").agg(F.count("*").alias("n"), F.max("distance").alias("last"))
-                .where((F.col("n") >= min(total, wanted)) & ((F.col("last") <= covered) | F.lit(total <= wanted)))
-                .select("code"))
+        known = (found.groupBy("code").agg(F.count("*").alias("n"), F.max("distance").alias("reached"))
+                 .where(F.col("n") >= min(total, wanted)))
+        done = known.where((F.col("reached") <= covered) | F.lit(total <= wanted)).select("code")
         finished.append(found.join(done, "code", "left_semi"))
-        waiting = stored(waiting.join(done, "code", "left_anti"), "open-queries")
+        waiting = stored(waiting.join(done, "code", "left_anti").join(known, "code", "left").select(
+            "code", F.coalesce("reached", "last").alias("last")), "open-queries")
         if waiting.isEmpty():
             break
 
