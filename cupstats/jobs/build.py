@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupstats.functions.datetime import MONTHS
 from cupstats.jobs.common import build_fact, clean_sheets
+from cupstats.operators.joins import broadcast_within
 from cupstats.session import scratch_path
 from cupstats.plans import build
 
@@ -63,14 +64,22 @@ def player_match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         "winner")
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows with their raw outcome; last stages come from the sheets, so that no joined row moves."""
+    players, games, cups = clean_sheets(spark, data_dir)
+    sides = build.match_side_table(games)
+    stages = broadcast_within(build.last_stages(players, sides), sides.select("year", "team_initials").distinct())
+    joined = build.player_match_fact(build.clean_players(players), sides, build.cup_labels(cups))
+    return build.team_outcome(joined, stages=stages)
+
+
 def team_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build.team_outcome(_joined(spark, data_dir)).select(
-        "player_row", "match_row", "home_away", "cup_row", "team_outcome")
+    return _outcomes(spark, data_dir).select("player_row", "match_row", "home_away", "cup_row", "team_outcome")
 
 
 def normalize_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = build.normalize_outcome(build.team_outcome(_joined(spark, data_dir)))
-    return fact.select("player_row", "match_row", "home_away", "cup_row", "team_outcome")
+    return build.normalize_outcome(_outcomes(spark, data_dir)).select(
+        "player_row", "match_row", "home_away", "cup_row", "team_outcome")
 
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

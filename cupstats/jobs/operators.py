@@ -61,6 +61,7 @@ from cupstats.operators import (
     unpivot_all,
     unpivot_columns,
 )
+from cupstats.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cupstats.plans import build
 from cupstats.plans.reports import ALL_CUPS_LABEL
 
@@ -213,7 +214,7 @@ def format_home_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arithmetic_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     _, games, _ = sheets(spark, data_dir)
-    numbered = _numbered_by_kickoff(games)
+    numbered = _numbered_by_kickoff(games.select("src_row", "datetime", "home_team_goals", "away_team_goals", "attendance"))
     goals = F.col("home_team_goals") + F.col("away_team_goals")
     per_thousand = ratio(goals, F.col("attendance") / F.lit(1000.0))
     return numbered.select("src_row", (F.col("point_index") + 1).alias("position_1"),
@@ -279,7 +280,7 @@ def _games_with_cups(spark: SparkSession, data_dir: str) -> DataFrame:
     g = games.select(F.col("src_row").alias("match_row"), "year", "home_team_name")
     c = build.cup_labels(cups).select(F.col("src_row").alias("cup_row"), "year", "cupname",
                                       "winner")
-    return left_join_null_safe(g, c, ["year"])
+    return left_join_null_safe(g, bounded_broadcast(c), ["year"])
 
 
 def left_join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,14 +335,14 @@ def year_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     _, games, _ = sheets(spark, data_dir)
     goals = F.col("home_team_goals").cast("long") + F.col("away_team_goals").cast("long")
     return group_sum(games.select("src_row", "year", goals.alias("_goals")), ["year"],
-                     F.col("_goals"), "year_goals").select("src_row", "year", "year_goals")
+                     F.col("_goals"), "year_goals", DEFAULT_BROADCAST_ROWS).select("src_row", "year", "year_goals")
 
 
 def last_stage_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     _, games, _ = clean_sheets(spark, data_dir)
     g = games.select("src_row", "year", "stage", parse_dmy_hm("datetime").alias("kickoff"))
     out = group_last(g, ["year"], F.col("stage"), [*nulls_last("kickoff"), F.col("src_row")],
-                     "last_stage")
+                     "last_stage", DEFAULT_BROADCAST_ROWS)
     return out.select("src_row", "year", "last_stage")
 
 

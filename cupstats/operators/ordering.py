@@ -76,41 +76,31 @@ def first_row_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                         name: str = "point_index", max_group_rows: int | None = None) -> DataFrame:
+                         name: str = "point_index", steps: Sequence[Column] = ()) -> DataFrame:
     """0-based row number inside each group of ``keys`` in ``order``.
 
-    A window sorts each group inside one task, which is right for groups of
-    bounded size (the cups of a team, say).  When groups may grow with the
-    data, pass ``max_group_rows``: the largest group is counted first (a
-    partial aggregate), and above that size the numbering is distributed
-    instead (:func:`number_within_groups_distributed`).  ``order`` must be a
-    total order within a group for the numbering to be deterministic.
-    """
-    if max_group_rows is not None and keys:
-        largest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                     .agg(F.max("_n")).first()[0] or 0)
-        if largest > max_group_rows:
-            return number_within_groups_distributed(df, keys, order, name)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
-
-
-def number_within_groups_distributed(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                                     name: str = "point_index") -> DataFrame:
-    """:func:`number_within_groups` for groups of any size.
+    ``order`` must be a total order within a group for the numbering to be
+    deterministic.  Without ``steps`` each group is sorted in one task, which is
+    right for groups of bounded size (the cups of a team, say).
 
-    Rows are numbered globally in (keys, order) with :func:`global_row_number`,
-    which splits a large group over many range partitions; a row's number in
-    its group is its global number minus the group's first one.
+    Groups that grow with the data need ``steps``: leading keys of ``order`` with a
+    bounded number of values, such as kick-off times.  Rows are counted per step,
+    a step's rows follow those of all steps before it, and only the rows of one
+    step are sorted together, so a group with a large share of the rows is
+    spread over many tasks.
     """
-    numbered = global_row_number(df, [*[F.col(k) for k in keys], *order], "_global")
-    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
-    n = numbered.alias("n")
-    f = firsts.alias("f")
-    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
-    joined = n.join(f, cond, "inner")
-    return joined.select(*[F.col(f"n.{c}").alias(c) for c in df.columns],
-                         (F.col("_global") - F.col("_first")).cast("int").alias(name))
+    if not steps:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    stepped = df.withColumn("_step", order_struct(steps))
+    before = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stepped.groupBy(*keys, "_step").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_step", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_step").orderBy(*order)
+    n, o = stepped.withColumn("_place", F.row_number().over(within)).alias("n"), offsets.alias("o")
+    same = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in [*keys, "_step"]]
+    return n.join(o, same).select(*[F.col(f"n.{c}").alias(c) for c in df.columns],
+                                  (F.col("_before") + F.col("_place") - 1).cast("int").alias(name))
 
 
 def nth_distinct_value(df: DataFrame, keys: Sequence[str], value: Column, index: int,

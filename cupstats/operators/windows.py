@@ -43,12 +43,15 @@ def group_sum(df: DataFrame, keys: Sequence[str], value: Column, name: str,
 
 
 def group_last(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column],
-               name: str) -> DataFrame:
+               name: str, broadcast_rows: int | None = None) -> DataFrame:
     """Each row gets ``value`` from its group's last row in ``order``.
 
     The whole group counts, not only the rows before the current one.
+    ``broadcast_rows`` is as for :func:`group_sum`.
     """
     per_group = df.groupBy(*keys).agg(F.max_by(value, order_struct(order)).alias(name))
+    if broadcast_rows is not None:
+        per_group = bounded_broadcast(per_group, broadcast_rows)
     return attach_group_value(df, per_group, keys, name)
 
 

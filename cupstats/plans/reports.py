@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cupstats.functions.datetime import floor_to_day
 from cupstats.functions.numeric import format_percent, ratio
 from cupstats.functions.text import concat_na
+from cupstats.operators.joins import bounded_broadcast
 from cupstats.operators.ordering import (
     nth_distinct_value,
     nulls_last,
@@ -30,10 +31,6 @@ from cupstats.plans.build import fact_order
 
 ALL_CUPS_LABEL = "All cups"
 
-# Per-team series grow with the number of matches in a cup.  Groups up to
-# this many points are numbered with one window per group; larger ones with
-# the distributed numbering (see ``number_within_groups``).
-MAX_WINDOW_GROUP_ROWS = 2_000_000
 TEAM = "team_initials"
 
 
@@ -105,8 +102,8 @@ def goals_per_cup(fact: DataFrame) -> DataFrame:
 def _match_points(rows: DataFrame, keys: list[str]) -> DataFrame:
     points = (rows.groupBy(*keys, "datetime", "match", "score", "cupname")
                   .agg(F.min(_ord()).alias("_first")))
-    numbered = number_within_groups(points, keys, [F.col("_first")],
-                                    max_group_rows=MAX_WINDOW_GROUP_ROWS)
+    # A team's points grow with its matches, their kick-off times do not.
+    numbered = number_within_groups(points, keys, [F.col("_first")], steps=nulls_last("datetime"))
     return numbered.select(*keys, "point_index", "datetime", "match", "score", "cupname")
 
 
@@ -122,17 +119,21 @@ def cup_drilldown(fact: DataFrame, cupname: str) -> DataFrame:
     teams = _teams(fact)
     chosen = (teams.where(F.col("cupname") == F.lit(cupname))
                    .groupBy(TEAM).agg(F.min("year").alias("year")))
-    rows = teams.join(chosen, [TEAM, "year"], "left_semi")
+    rows = teams.join(bounded_broadcast(chosen), [TEAM, "year"], "left_semi")
     return _match_points(rows, [TEAM, "year"])
 
 
 # -- match drill-down ---------------------------------------------------------------
 
 def _picked_kickoffs(fact: DataFrame, year: int, index: int) -> DataFrame:
-    """Per team, the ``index``-th distinct kick-off of ``year`` (NULL last), if not NULL."""
+    """Per team, the ``index``-th distinct kick-off of ``year`` (NULL last), if not NULL.
+
+    One row per team, sent to every task once that is counted, so that no fact
+    row moves to find its team's.
+    """
     rows = _teams(fact).where(F.col("year") == F.lit(year))
     picked = nth_distinct_value(rows, [TEAM], F.col("datetime"), index, name="datetime")
-    return picked.where(F.col("datetime").isNotNull())
+    return bounded_broadcast(picked.where(F.col("datetime").isNotNull()))
 
 
 def _summary_columns(first: Column) -> list[Column]:
@@ -180,8 +181,8 @@ def match_cards(fact: DataFrame) -> DataFrame:
     teams = _teams(fact)
     kickoffs = (teams.where(F.col("year").isNotNull())
                      .select(TEAM, "year", "datetime").distinct())
-    numbered = number_within_groups(kickoffs, [TEAM, "year"], nulls_last("datetime"),
-                                    max_group_rows=MAX_WINDOW_GROUP_ROWS)
+    # A cup has no more kick-off times than its calendar.
+    numbered = number_within_groups(kickoffs, [TEAM, "year"], nulls_last("datetime"))
     numbered = numbered.where(F.col("datetime").isNotNull())
     per_kickoff = (teams.where(F.col("datetime").isNotNull())
                         .groupBy(TEAM, "datetime")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupstats.jobs.common import clean_sheets
-from cupstats.operators.ordering import number_within_groups_distributed
+from cupstats.operators.ordering import number_within_groups
 from cupstats.operators.windows import trailing_counts
 from cupstats.plans import matches
 
@@ -53,12 +53,10 @@ def test_trailing_counts_aggregate_by_group_and_position(spark):
     assert "hashpartitioning(g#" in plan and "_target#" in plan
 
 
-def test_form_trend_with_distributed_numbering_equals_window(spark, data_root, monkeypatch):
+def test_form_trend_equals_numbering_in_one_window(spark, data_root, monkeypatch):
     _, games, _ = clean_sheets(spark, os.path.join(data_root, "sf0.001"))
     expected = matches.team_form_trend(games)
-    monkeypatch.setattr(matches, "number_within_groups",
-                        lambda df, keys, order, name="point_index", max_group_rows=None:
-                        number_within_groups_distributed(df, keys, order, name))
+    monkeypatch.setattr(matches, "number_within_groups", lambda df, keys, order, steps: number_within_groups(df, keys, order))
     got = matches.team_form_trend(games)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
 

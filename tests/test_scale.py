@@ -56,14 +56,25 @@ def test_reports_prune_columns_and_push_filters(spark, small):
     assert "PushedFilters: [IsNotNull(team_initials), EqualTo(team_initials,ARU)]" in scan
 
 
-def test_distributed_numbering_equals_window(spark, small):
+def test_stepwise_numbering_equals_one_window(spark, small):
     fact = fact_table(spark, small)
-    points = (fact.where("team_initials IS NOT NULL AND year IS NOT NULL")
-                  .select("team_initials", "year", "datetime").distinct())
-    order = nulls_last("datetime")
-    window = number_within_groups(points, ["team_initials", "year"], order)
-    spread = number_within_groups(points, ["team_initials", "year"], order, max_group_rows=0)
-    assert same_rows(window, spread)
+    # One team holds most points, some without a kick-off.
+    points = (fact.where("year IS NOT NULL").withColumn("team_initials", F.expr("if(player_row % 4 = 0, team_initials, 'HOT')"))
+                  .select("team_initials", "year", "datetime", "player_row").distinct())
+    order = [*nulls_last("datetime"), F.col("player_row"), F.col("year")]
+    for keys in (["team_initials"], ["team_initials", "year"]):
+        window = number_within_groups(points, keys, order)
+        spread = number_within_groups(points, keys, order, steps=nulls_last("datetime"))
+        assert same_rows(window, spread)
+        # Whole rows are only brought together by group and step.
+        assert all("_step" in line for line in plan_of(spread).splitlines()
+                   if "row_number()" in line and "windowspecdefinition" in line)
+
+
+def test_picked_matches_reach_the_facts_without_a_shuffle(spark, small):
+    fact = fact_table(spark, small)
+    for picked in (reports.match_lineup(fact, 1994, 2), reports.match_summary(fact, 1994, 2)):
+        assert "BroadcastHashJoin" in plan_of(picked) and "SortMergeJoin" not in plan_of(picked)
 
 
 def test_global_row_number_is_a_permutation(spark, small):
