@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything the one
 before it kept.  All but the last return the columns of ``documents``; the last
-returns the token ids to train on.
+returns the token ids to train on.  Null and empty texts are treated as texts
+without words, which the first stage judges like any other.  ``doc_id`` is
+expected to name one row; rows that repeat it go or stay together.
 """
 
 from __future__ import annotations

@@ -156,15 +156,17 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
                 F.greatest(F.element_at(done, -1).stop, s.stop).alias("stop"),
                 F.element_at(done, -1).kind.alias("kind")))))
         .otherwise(F.concat(done, F.array(s))))
+    # Names that no column of the documents has.
+    masked_id, masked_spans = (name + "_" * max(map(len, documents.columns)) for name in ("id", "spans"))
     found = (find_personal_data(documents).where("size(base) + size(added) > 0")
-             .select(F.col("doc_id").alias("masked_id"), merged.alias("masked_spans")).dropDuplicates(["masked_id"]))
+             .select(F.col("doc_id").alias(masked_id), merged.alias(masked_spans)).dropDuplicates([masked_id]))
 
     def before(spot: Column, place: Column) -> Column:
-        start = F.when(place == 0, 0).otherwise(F.get("masked_spans", place - 1).stop)
+        start = F.when(place == 0, 0).otherwise(F.get(masked_spans, place - 1).stop)
         return F.concat(F.substr("text", start + 1, spot.start - start), F.lit("<"), spot.kind, F.lit(">"))
 
-    masked = F.concat(F.array_join(F.transform("masked_spans", before), ""),
-                      F.substr("text", F.element_at("masked_spans", -1).stop + 1))
-    return documents.join(found, documents.doc_id == found.masked_id, "left").select(
-        *[F.when(F.col("masked_spans").isNotNull(), masked).otherwise(documents.text).alias("text")
+    masked = F.concat(F.array_join(F.transform(masked_spans, before), ""),
+                      F.substr("text", F.element_at(masked_spans, -1).stop + 1))
+    return documents.join(found, documents.doc_id == found[masked_id], "left").select(
+        *[F.when(F.col(masked_spans).isNotNull(), masked).otherwise(documents.text).alias("text")
           if c == "text" else documents[c] for c in documents.columns])
