@@ -85,7 +85,10 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
         write_fact_table(build_fact(spark, data_dir), staged.toString())
         if not fs.exists(final):
             fs.rename(staged, final)
-        else:
+        elif fs.exists(jvm.org.apache.hadoop.fs.Path(final, "_SUCCESS")):
             # Another job published the same table first: use it, drop ours.
             fs.delete(staged, True)
+        else:
+            # What lies there was never finished: leave it and read ours.
+            final = staged
     return read_fact_table(spark, final.toString())

@@ -33,19 +33,20 @@ def test_delivery_rewrites_only_affected_teams(spark, tmp_path):
     build.build_fact_table(*(normalize_text(df) for df in base.frames(spark))) \
         .write.parquet(str(tmp_path / "fact0"))
     ex.export_team_files(spark.read.parquet(str(tmp_path / "fact0")), export_root)
-    untouched = open(os.path.join(export_root, "team=ARL", ex.MARKER)).read()
+    untouched = ex.read_team_export(spark, export_root, "ARL").inputFiles()
 
     files = spark.createDataFrame([("d.xlsx", tournament_workbook(delivery_tournament()))],
                                   "path string, content binary")
-    deliveries.append_delivery(spark, decode_workbooks(files), store)
+    stored_rows = deliveries.append_delivery(spark, decode_workbooks(files), store)
     stored = deliveries.read_stored_sheets(spark, store)
     assert stored[1].agg(F.max("src_row")).first()[0] == 10      # 9 stored + 1 delivered
     assert stored[0].count() == 36 + 4
 
-    rewritten = deliveries.rebuild_and_update_exports(spark, store, str(tmp_path / "fact1"),
-                                                      export_root)
+    rewritten = deliveries.update_exports(spark, store, stored_rows, str(tmp_path / "fact1"), export_root)
     assert {r.team_initials for r in rewritten.collect()} == {"CES", "ELM"}
-    assert open(os.path.join(export_root, "team=ARL", ex.MARKER)).read() == untouched
+    assert ex.read_team_export(spark, export_root, "ARL").inputFiles() == untouched
+    years = {r.year for r in spark.read.parquet(str(tmp_path / "fact1")).select("year").distinct().collect()}
+    assert years <= {2009, None}
 
     combined = build.build_fact_table(*(normalize_text(df) for df in stored))
     got = ex.read_team_export(spark, export_root).select(*build.FACT_COLUMNS)
@@ -106,3 +107,25 @@ def test_newest_delivery_of_each_match_lineup_and_cup(spark, tmp_path):
     assert merged["players"].count() == len(t.players) - 4 + 2
     assert {r.year: r.winner for r in merged["cups"].collect()} == {2001: "B", 2005: "Borvia"}
     assert [r.path for r in merged["unreadable"].collect()] == ["cut.xlsx"]
+
+
+def test_rebuilt_years_equal_the_full_build(spark):
+    """New matches claim lineup rows that had none, and late lineup rows join old matches."""
+    t = Tournament()
+    last = {"players": len(t.players), "games": len(t.games), "cups": len(t.cups)}
+    new_game = dict(t.game(101), src_row=len(t.games) + 1, match_id=900, year=2031)
+    waiting = dict(t.players[0], match_id=900)             # stored before its match
+    t.players[0] = waiting
+    late = dict(next(p for p in t.players if p["match_id"] == 106), src_row=len(t.players) + 1)
+    nowhere = dict(late, src_row=len(t.players) + 2, match_id=901)
+    t.games.append(new_game)
+    t.players += [late, nowhere]
+    sheets = [normalize_text(df) for df in t.frames(spark)]
+
+    years = deliveries.changed_years(*sheets, last)
+    assert years == [t.game(106)["year"], 2031]
+    rebuilt = deliveries.fact_rows_of_years(*sheets, years)
+    full = build.build_fact_table(*sheets)
+    wanted = full.where(F.col("year").isNull() | F.col("year").isin(years))
+    assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, wanted.collect()))
+    assert wanted.count() < full.count()

@@ -46,45 +46,75 @@ def test_round_trip_and_counts(spark, awkward, tmp_path):
     assert ex.read_team_export(spark, str(tmp_path / "missing"), "ARL").count() == 0
 
 
-def test_one_team_read_prunes_partitions(spark, awkward, tmp_path):
+def lists(root):
+    """The published lists, oldest first."""
+    folder = os.path.join(root, ex.PUBLISHED)
+    names = sorted((n for n in os.listdir(folder) if n.endswith(".json")), key=lambda n: int(n[:-5]))
+    return [json.loads(open(os.path.join(folder, n)).read()) for n in names]
+
+
+def test_one_team_read_opens_only_its_folder(spark, awkward, tmp_path):
     root = str(tmp_path / "export")
     ex.export_team_files(awkward, root)
-    plan = ex.read_team_export(spark, root, "ARL")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(team" in plan and "ARL" in plan
+    files = ex.read_team_export(spark, root, "ARL").inputFiles()
+    assert files and all("/team=ARL/" in f for f in files)
 
 
 def test_other_teams_are_left_alone(spark, tmp_path):
     fact = stored_fact(spark, Tournament(), str(tmp_path / "fact"))
     root = str(tmp_path / "export")
     ex.export_team_files(fact, root)
-    before = open(os.path.join(root, "team=ARL", ex.MARKER)).read()
     ex.export_team_files(fact.where("team_initials = 'BOR'"), root)
-    assert open(os.path.join(root, "team=ARL", ex.MARKER)).read() == before
+    before, after = lists(root)
+    assert {t for t in after if after[t] != before[t]} == {"BOR"}
     assert rows(ex.read_team_export(spark, root)) == rows(fact)
 
 
-def test_resume_after_a_stop(spark, tmp_path):
+def test_readers_see_whole_teams_at_every_step(spark, tmp_path, monkeypatch):
     fact = stored_fact(spark, Tournament(), str(tmp_path / "fact"))
-    clean_root, root = str(tmp_path / "clean"), str(tmp_path / "export")
-    ex.export_team_files(fact, clean_root)
+    root = str(tmp_path / "export")
+    ex.export_team_files(fact, root)
+    changed = fact.withColumn("stage", F.lit("made up"))
+    seen = []
+
+    def watched(step):
+        def run(*args, **kwargs):
+            result = step(*args, **kwargs)
+            seen.append(rows(read(spark, root)))
+            return result
+        return run
+
+    read = ex.read_team_export
+    monkeypatch.setattr(ex, "_write", watched(ex._write))
+    monkeypatch.setattr(ex.HadoopFiles, "write_text", watched(ex.HadoopFiles.write_text))
+    ex.export_team_files(changed, root)
+    assert seen == [rows(fact), rows(changed)]
+    # A list that is cut off is not used.
+    with open(os.path.join(root, ex.PUBLISHED, "3.json"), "w") as f:
+        f.write('{"ARL": {"folder": "made-up')
+    assert rows(read(spark, root)) == rows(changed)
     ex.export_team_files(fact, root)
-    teams = sorted(n for n in os.listdir(root) if n.startswith("team="))
-    os.remove(os.path.join(root, teams[0], ex.MARKER))
-    victim = os.path.join(root, teams[1])
-    for f in os.listdir(victim):
-        os.remove(os.path.join(victim, f))
-    os.rmdir(victim)
-    with open(os.path.join(root, teams[2], "part-99999-stray.csv"), "w") as f:
+    assert rows(read(spark, root)) == rows(fact)
+
+
+def test_resume_after_a_stop(spark, tmp_path):
+    fact = stored_fact(spark, Tournament(), str(tmp_path / "fact"))
+    root = str(tmp_path / "export")
+    expected = sorted(map(tuple, ex.export_team_files(fact.where("team_initials < 'E'"), root).collect()))
+    first = lists(root)[-1]
+    damaged = sorted(first)[:2]
+    os.remove(os.path.join(root, first[damaged[0]]["folder"], next(iter(first[damaged[0]]["files"]))))
+    with open(os.path.join(root, first[damaged[1]]["folder"], "part-99999-stray.csv"), "w") as f:
         f.write("made up partial file\n")
-    os.makedirs(os.path.join(root, "_staging", "old-run"))
+    os.makedirs(os.path.join(root, "stopped", "_temporary"))
 
-    first = ex.resume_team_export(fact, root)
-    assert sorted(tuple(r) for r in first.collect()) == sorted(
-        tuple(r) for r in ex.export_team_files(fact, str(tmp_path / "third")).collect())
-    assert rows(ex.read_team_export(spark, root)) == rows(ex.read_team_export(spark, clean_root))
-    markers = {t: open(os.path.join(root, t, ex.MARKER)).read() for t in teams}
-    assert ex.update_team_exports(fact, root).count() == 0
-    assert {t: open(os.path.join(root, t, ex.MARKER)).read() for t in teams} == markers
+    resumed = sorted(map(tuple, ex.resume_team_export(fact, root).collect()))
+    assert set(expected) < set(resumed) and {t for t, _ in resumed} == {r[0] for r in fact.select("team_initials").distinct().collect()}
+    assert rows(ex.read_team_export(spark, root)) == rows(fact)
+    last = lists(root)[-1]
+    assert {t for t in first if last[t] == first[t]} == set(first) - set(damaged)
+    ex.resume_team_export(fact, root)
+    assert lists(root)[-1] == last and len(lists(root)) == 2
 
 
 def test_update_rewrites_only_changed_teams(spark, tmp_path):
@@ -95,12 +125,12 @@ def test_update_rewrites_only_changed_teams(spark, tmp_path):
     changed = t.copy()
     changed.game(106)["home_team_goals"] = 5          # FEN v DUN, 2001
     new_fact = stored_fact(spark, changed, str(tmp_path / "fact1"))
-    rewritten = {r.team_initials for r in ex.update_team_exports(new_fact, root).collect()}
+    rewritten = {r.team_initials: r.rows_written
+                 for r in ex.update_team_exports(new_fact.where("year = 2001"), root, [2001]).collect()}
     # Both sides of the match carry its score and winner; no other team changes.
-    assert rewritten == {"FEN", "DUN"}
+    assert rewritten == {c: new_fact.where(F.col("team_initials") == c).count() for c in ("FEN", "DUN")}
     assert rows(ex.read_team_export(spark, root)) == rows(new_fact)
-    marker = json.loads(open(os.path.join(root, "team=FEN", ex.MARKER)).read())
-    assert marker["rows"] == new_fact.where("team_initials = 'FEN'").count()
+    assert ex.update_team_exports(new_fact.where("year = 2001"), root, [2001]).count() == 0
 
 
 def test_a_team_with_most_rows_is_split_over_files_in_fact_order(spark, data_root, tmp_path):
@@ -122,7 +152,7 @@ def test_a_team_with_most_rows_is_split_over_files_in_fact_order(spark, data_roo
     root = str(tmp_path / "export")
     ex.export_team_files(skewed, root)
 
-    files = sorted(glob.glob(os.path.join(root, "team=HOT", "part-*.csv")))
+    files = sorted(glob.glob(os.path.join(root, "*", "team=HOT", "part-*.csv")))
     assert len(files) > 1
     keys = []
     for path in files:
