@@ -6,7 +6,9 @@ entity is a *lexical pattern*, and patterns and the identifier-like tokens they
 next to form a graph.  Round by round a pattern scores by the share of its
 neighbours that are known or likely identifiers, and a token by its patterns.
 So ``<card number> of`` vouches for ``password=8c1e... of``, and ``password`` then
-vouches for whatever follows it.  Everything runs as built-in Spark functions.
+vouches for whatever follows it.  Long hexadecimal keys start as weak seeds: alone
+they are left as they are, but a word that often stands before them vouches for all.
+Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -23,12 +25,14 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    # Tokens that may be identifiers of any other kind: long, of letters and digits.
-    # (A plain number that is no card or phone number is left alone.)
+    # Tokens that may be identifiers of any other kind: letters and digits, or digits
+    # in groups.  (A plain number that is no card or phone number is left alone.)
     "identifier": r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+",
 }
 IP_PARTS = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
-IDENTIFIER_LENGTH, IDENTIFIER_DIGITS = 10, 3
+IDENTIFIER_LENGTH, IDENTIFIER_DIGITS = 7, 3
+KEY = r"\A[0-9A-Fa-f]{32,}\z"
+KEY_SCORE = 0.3
 
 CONTEXT = 40
 ROUNDS = 8
@@ -55,7 +59,7 @@ def is_valid(kind: Column, match: Column) -> Column:
             .when(kind == "card", F.when(n.between(14, 19), passes_luhn(digits)).otherwise(False))
             .when(kind == "phone", n.between(10, 15))
             .when(kind == "identifier", (F.length(match) >= IDENTIFIER_LENGTH) & (n >= IDENTIFIER_DIGITS)
-                  & match.rlike("[A-Za-z]"))
+                  & match.rlike("[A-Za-z]|[0-9]-[0-9]"))
             .otherwise(True))
 
 
@@ -89,6 +93,7 @@ def find_entities(documents: DataFrame) -> DataFrame:
             .withColumn("start", F.col("stop") - F.length("match"))
             .withColumn("valid", F.coalesce(F.col("match").isNotNull() & is_valid(F.col("kind"), F.col("match")), F.lit(False)))
             .select("row", "doc_id", F.when(F.col("valid"), F.col("kind")).alias("kind"), "start", "stop",
+                    F.when(F.col("match").rlike(KEY), KEY_SCORE).otherwise(0.0).alias("alone"),
                     F.lower(F.regexp_extract("left", r"(\p{L}+)[^\p{L}]{0,8}\z", 1)).alias("left"),
                     F.lower(F.regexp_extract("right", r"\A[^\p{L}]{0,8}(\p{L}+)", 1)).alias("right")))
 
@@ -97,17 +102,16 @@ def score_identifiers(entities: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``row``, ``start`` and ``score`` of identifier-like tokens, from the pattern graph."""
     edges = stored(
         entities.where("kind is not null").select(
-            "row", "start", (F.col("kind") != "identifier").alias("known"),
+            "row", "start", "alone", (F.col("kind") != "identifier").alias("known"),
             F.explode(F.array(F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right"))).alias("pattern"))
         .where("length(pattern) > 1"), "pattern-graph")
-    tokens = edges.where("known").select("row", "start", F.lit(1.0).alias("score"))
-    known = tokens.distinct()
-    scores = known
+    known = edges.where("known").select("row", "start", F.lit(1.0).alias("score")).distinct()
+    scores = known.union(edges.where("not known and alone > 0").select("row", "start", "alone").distinct())
     for _ in range(rounds):
         patterns = (edges.join(scores, ["row", "start"], "left").groupBy("pattern")
-                    .agg((F.sum(F.coalesce("score", F.lit(0.0))) / (F.count("*") + 1)).alias("trust")))
+                    .agg((F.sum(F.coalesce("score", F.lit(0.0))) / (F.count("*") + 2)).alias("trust")))
         found = (edges.where("not known").join(patterns, "pattern").groupBy("row", "start")
-                 .agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score")))
+                 .agg((1 - (1 - F.first("alone")) * F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score")))
         scores = stored(known.union(found), "identifier-scores")
     return scores
 
