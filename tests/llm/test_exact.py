@@ -9,7 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from cupstats.llm.contamination import AGREEING, MASKS, WINDOW, clean_texts, contaminated
+from cupstats.llm.contamination import AGREEING, SHORT, WINDOW, clean_texts, contaminated, masks_of
 from cupstats.llm.encoding import default_vocabulary, encode_texts
 from cupstats.llm.hamming import nearest_codes
 from cupstats.llm.personal_data import find_personal_data, mask_personal_data
@@ -75,10 +75,57 @@ def test_context_finds_further_identifiers_and_masking(texts_of):
     assert [result[i] for i in range(40, 43)] == texts[40:]
 
 
+def test_context_finds_keys_in_few_texts(texts_of):
+    # Made-up keys after one word vouch for each other; a lone digest and plain numbers are left alone.
+    rng = random.Random(6)
+
+    def key():
+        return "".join(rng.choices("0123456789abcdef", k=40))
+    texts = [f"{a} secret = \"{key()}\" {b}" for a, b in zip("abcdefgh", "ijklmnop")]
+    texts += [f"commit {key()} fixes it", "call 4785380592391139 or 123456789 today", "on 2031-05-06 we met"]
+    found = {r.doc_id: len(r.added) for r in find_personal_data(texts_of(*texts)).collect()}
+    assert found == {i: int(i < 8) for i in range(len(texts))}
+    # Numbers in groups and short codes are found where addresses vouch for the wording.
+    texts = [f"write to user{i}@mail.example soon" for i in range(30)] + ["write to 078-05-1120 soon", "write to K12345X soon"]
+    found = {r.doc_id: len(r.added) for r in find_personal_data(texts_of(*texts)).collect()}
+    assert (found[30], found[31]) == (1, 1)
+
+
 def test_masks_cover_every_allowed_substitution():
-    for missing in itertools.combinations(range(WINDOW), WINDOW - AGREEING):
-        assert any(all(mask[i] == "0" or start + i not in missing for i in range(len(mask)))
-                   for mask in MASKS for start in range(WINDOW - len(mask) + 1))
+    for n in range(1, WINDOW + 1):
+        others = n * (WINDOW - AGREEING) // WINDOW if n >= SHORT else 0
+        for missing in itertools.combinations(range(n), others):
+            assert any(all(mask[i] == "0" or start + i not in missing for i in range(len(mask)))
+                       for mask in masks_of(n) for start in range(n - len(mask) + 1))
+
+
+def test_leaks_equal_a_search_of_all_alignments(texts_of, spark):
+    """Items of 1 to 30 words, some with substituted words, against comparing every alignment."""
+    rng = random.Random(18)
+    word = [f"w{i}" for i in range(300)]
+    items = {n: rng.choices(word, k=n) for n in range(1, 31)} | {40: ["same"] * 20}
+    texts = [rng.choices(word, k=30) for _ in range(10)] + [["same"] * 3000]
+    for n, item in items.items():
+        for changes in (0, 1, 2, 4):
+            leaked = list(item)
+            for i in rng.sample(range(len(item)), min(changes, len(item))):
+                leaked[i] = "other"
+            texts.append(rng.choices(word, k=rng.randint(0, 9)) + leaked + rng.choices(word, k=rng.randint(0, 9)))
+
+    def leaked_into(item, text):
+        window = min(WINDOW, len(item))
+        share = AGREEING / WINDOW if len(item) >= SHORT else 1
+        return any(sum(a == b for a, b in zip(item[i:i + window], text[j:j + window])) >= share * window
+                   for i in range(len(item) - window + 1) for j in range(len(text) - window + 1))
+
+    expected = {(d, n) for d, text in enumerate(texts) for n, item in items.items()
+                if leaked_into(item, text if d != 10 else text[:40])}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    documents = texts_of(*[" ".join(t) for t in texts])
+    found = contaminated(documents.union(documents.limit(20)), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+    kept = {r.doc_id for r in clean_texts(documents, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {d for d, n in expected if n >= SHORT}
 
 
 def test_leaks_with_substitutions(texts_of, spark):
