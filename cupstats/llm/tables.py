@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cupstats.session import scratch_path
+from cupstats.session import stored
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["held_out", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,26 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def stored(df: DataFrame, name: str, *partitions: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    This cuts lineage with files every executor can read, so a lost executor
-    never sends a job further back than its last stored table.  The shuffle
-    files of the write are freed as soon as it ends.  ``partitions`` names
-    columns that become folders, so that reads can skip the others.  The tables stay until
-    the shared folder is cleaned, since the returned frame reads them lazily.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.option("compression", "zstd").partitionBy(*partitions).parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def held_out(doc_id: Column | str, folds: int, fold: int = 0) -> Column:
     """True for the rows kept from learning: crc32 of the id's text modulo ``folds``."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cupstats.jobs import io
 from cupstats.plans import build
 from cupstats.sinks import team_export as ex
 from cupstats.sources.tables import normalize_text
@@ -162,3 +163,20 @@ def test_a_team_with_most_rows_is_split_over_files_in_fact_order(spark, data_roo
                 keys.append((when == "NA", when, int(row["player_row"])))
     assert len(keys) == skewed.where(F.col("team_initials") == "HOT").count()
     assert keys == sorted(keys)
+
+
+@pytest.fixture()
+def sheets(spark, tmp_path):
+    return Tournament().write(spark, str(tmp_path / "sheets"))
+
+
+def stored_files(root):
+    return [name for _, _, names in os.walk(root) for name in names if name.startswith("part-")]
+
+
+def test_export_job_writes_compressed_files(spark, sheets, tmp_path):
+    root = str(tmp_path / "export")
+    io.export_team_files(spark, sheets, root)
+    files = stored_files(root)
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert rows(ex.read_team_export(spark, root)) == rows(io.stored_fact_table(spark, sheets))
