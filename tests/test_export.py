@@ -180,3 +180,10 @@ def test_export_job_writes_compressed_files(spark, sheets, tmp_path):
     files = stored_files(root)
     assert files and all(name.endswith(".csv.gz") for name in files)
     assert rows(ex.read_team_export(spark, root)) == rows(io.stored_fact_table(spark, sheets))
+
+
+def test_whole_compressed_export_is_read_back(spark, sheets):
+    back = io.load_team_export(spark, sheets)
+    assert all(f.endswith(".csv.gz") for f in back.inputFiles())
+    want = io.stored_fact_table(spark, sheets).select(*io.LOAD_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
