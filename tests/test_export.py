@@ -187,3 +187,9 @@ def test_whole_compressed_export_is_read_back(spark, sheets):
     assert all(f.endswith(".csv.gz") for f in back.inputFiles())
     want = io.stored_fact_table(spark, sheets).select(*io.LOAD_COLUMNS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_scan_opens_only_the_compressed_files_of_the_team(spark, sheets):
+    scan = io.partition_scan(spark, sheets, "ARL")
+    assert scan.inputFiles() and all("/team=ARL/" in f and f.endswith(".csv.gz") for f in scan.inputFiles())
+    assert scan.count() == io.stored_fact_table(spark, sheets).where("team_initials = 'ARL'").count()
