@@ -193,3 +193,11 @@ def test_scan_opens_only_the_compressed_files_of_the_team(spark, sheets):
     scan = io.partition_scan(spark, sheets, "ARL")
     assert scan.inputFiles() and all("/team=ARL/" in f and f.endswith(".csv.gz") for f in scan.inputFiles())
     assert scan.count() == io.stored_fact_table(spark, sheets).where("team_initials = 'ARL'").count()
+
+
+def test_resumed_export_is_compressed_too(spark, sheets, tmp_path):
+    root, fact = str(tmp_path / "export"), io.stored_fact_table(spark, sheets)
+    ex.export_team_files(fact.where("team_initials < 'E'"), root, "gzip")
+    ex.resume_team_export(fact, root, "gzip")
+    assert all(name.endswith(".csv.gz") for name in stored_files(root))
+    assert rows(ex.read_team_export(spark, root)) == rows(fact)
