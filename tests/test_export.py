@@ -201,3 +201,12 @@ def test_resumed_export_is_compressed_too(spark, sheets, tmp_path):
     ex.resume_team_export(fact, root, "gzip")
     assert all(name.endswith(".csv.gz") for name in stored_files(root))
     assert rows(ex.read_team_export(spark, root)) == rows(fact)
+
+
+def test_updated_teams_are_compressed_too(spark, sheets, tmp_path):
+    root, fact = str(tmp_path / "export"), io.stored_fact_table(spark, sheets)
+    ex.export_team_files(fact, root, "gzip")
+    changed = fact.where("year = 2001").withColumn("stage", F.lit("made up"))
+    assert ex.update_team_exports(changed, root, [2001], "gzip").count() == 6
+    assert all(name.endswith(".csv.gz") for name in stored_files(root))
+    assert rows(ex.read_team_export(spark, root)) == rows(changed.union(fact.where("year = 2005")))
