@@ -14,7 +14,7 @@ from cupstats.operators.ordering import (
     nulls_last,
     number_within_groups,
 )
-from cupstats.plans import build, reports
+from cupstats.plans import build, matches, reports
 from cupstats.sources.tables import normalize_text
 from fixtures import Tournament
 
@@ -151,3 +151,14 @@ def test_bounded_broadcasts_fall_back_to_a_shuffle_above_the_bound(spark):
     assert "BroadcastExchange" in plan_of(within)
     assert "BroadcastExchange" not in plan_of(beyond)
     assert same_rows(within, beyond)
+
+
+def test_first_fact_rows_are_found_without_sorting_the_fact_rows(spark, small):
+    fact = fact_table(spark, small)
+    for report in (matches.placing_counts(fact),):
+        # Below a sort for ordered texts stands the table of match sides, grouped by hash.
+        plan = plan_of(report).splitlines()
+        for i, line in enumerate(plan):
+            if "FileScan parquet" in line:
+                nearest = next(above for above in reversed(plan[:i]) if "Aggregate(" in above)
+                assert " HashAggregate(" in nearest
