@@ -27,7 +27,7 @@ from cupstats.operators.ordering import (
     number_within_groups,
     order_struct,
 )
-from cupstats.plans.build import fact_order
+from cupstats.plans.build import fact_order, side_rows
 
 ALL_CUPS_LABEL = "All cups"
 
@@ -73,7 +73,7 @@ def team_directory(games: DataFrame) -> DataFrame:
 
 def team_title(fact: DataFrame) -> DataFrame:
     """Each team's display title: the team name on its earliest fact row."""
-    return (_teams(fact).groupBy(TEAM)
+    return (side_rows(_teams(fact), "team_name").groupBy(TEAM)
             .agg(F.min_by("team_name", _ord()).alias("team_name")))
 
 
@@ -93,14 +93,14 @@ def cups_attended(fact: DataFrame) -> DataFrame:
 
 def goals_per_cup(fact: DataFrame) -> DataFrame:
     """Per team, distinct (cupname, team_total_score) points in order of first appearance."""
-    points = (_teams(fact).groupBy(TEAM, "cupname", "team_total_score")
+    points = (side_rows(_teams(fact), "cupname", "team_total_score").groupBy(TEAM, "cupname", "team_total_score")
               .agg(F.min(_ord()).alias("_first")))
     numbered = number_within_groups(points, [TEAM], [F.col("_first")])
     return numbered.select(TEAM, "point_index", "cupname", "team_total_score")
 
 
 def _match_points(rows: DataFrame, keys: list[str]) -> DataFrame:
-    points = (rows.groupBy(*keys, "datetime", "match", "score", "cupname")
+    points = (side_rows(rows, *keys, "match", "score", "cupname").groupBy(*keys, "datetime", "match", "score", "cupname")
                   .agg(F.min(_ord()).alias("_first")))
     # A team's points grow with its matches, their kick-off times do not.
     numbered = number_within_groups(points, keys, [F.col("_first")], steps=nulls_last("datetime"))
@@ -184,10 +184,10 @@ def match_cards(fact: DataFrame) -> DataFrame:
     # A cup has no more kick-off times than its calendar.
     numbered = number_within_groups(kickoffs, [TEAM, "year"], nulls_last("datetime"))
     numbered = numbered.where(F.col("datetime").isNotNull())
-    per_kickoff = (teams.where(F.col("datetime").isNotNull())
+    per_kickoff = (side_rows(teams.where(F.col("datetime").isNotNull()), *_SUMMARY_FIELDS)
                         .groupBy(TEAM, "datetime")
                         .agg(F.min_by(F.struct(*_SUMMARY_FIELDS), _ord()).alias("_f"),
-                             F.count(F.lit(1)).alias("lineup_rows")))
+                             F.sum("rows").alias("lineup_rows")))
     cards = numbered.join(per_kickoff, [TEAM, "datetime"], "inner")
     return cards.select(TEAM, "year", "point_index", "datetime",
                         *_summary_columns(F.col("_f")), "lineup_rows")
@@ -253,7 +253,7 @@ def titles_won(fact: DataFrame) -> DataFrame:
 def cup_position(fact: DataFrame, year: int) -> DataFrame:
     """Each team's final placing in one cup: the outcome on its first fact row of that year."""
     in_year = F.col("year") == F.lit(year)
-    return _teams(fact).groupBy(TEAM).agg(
+    return side_rows(_teams(fact), "team_outcome").groupBy(TEAM).agg(
         F.min_by(F.when(in_year, F.col("team_outcome")),
                  F.when(in_year, _ord())).alias("position"))
 
@@ -275,7 +275,7 @@ def team_scorecard(fact: DataFrame) -> DataFrame:
         "matches_won", "matches_played", "ties")
 
     titles = titles_won(fact).withColumn("year", F.lit(0).cast("int"))
-    positions = (_teams(fact).where(F.col("year").isNotNull())
+    positions = (side_rows(_teams(fact).where(F.col("year").isNotNull()), "team_outcome")
                  .groupBy(TEAM, "year")
                  .agg(F.min_by("team_outcome", _ord()).alias("position")))
     titles_col = titles.select(TEAM, "year", "titles")
@@ -296,7 +296,7 @@ def team_scorecard(fact: DataFrame) -> DataFrame:
 def team_season_table(fact: DataFrame) -> DataFrame:
     """One line per team and cup year: goals, placing, matches played, won and tied."""
     teams = _teams(fact).where(F.col("year").isNotNull())
-    first = (teams.groupBy(TEAM, "year")
+    first = (side_rows(teams, "team_total_score", "team_outcome").groupBy(TEAM, "year")
              .agg(F.min_by(F.struct("team_total_score", "team_outcome"), _ord()).alias("_f")))
     rates = (_result_tuples(fact).where(F.col("year").isNotNull())
              .groupBy(TEAM, "year").agg(*_rate_measures(F.lit(True))))

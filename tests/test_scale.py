@@ -155,7 +155,7 @@ def test_bounded_broadcasts_fall_back_to_a_shuffle_above_the_bound(spark):
 
 def test_first_fact_rows_are_found_without_sorting_the_fact_rows(spark, small):
     fact = fact_table(spark, small)
-    for report in (matches.placing_counts(fact),):
+    for report in (matches.placing_counts(fact), reports.match_cards(fact), reports.cup_drilldown(fact, "made up")):
         # Below a sort for ordered texts stands the table of match sides, grouped by hash.
         plan = plan_of(report).splitlines()
         for i, line in enumerate(plan):
