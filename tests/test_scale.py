@@ -162,3 +162,11 @@ def test_first_fact_rows_are_found_without_sorting_the_fact_rows(spark, small):
             if "FileScan parquet" in line:
                 nearest = next(above for above in reversed(plan[:i]) if "Aggregate(" in above)
                 assert " HashAggregate(" in nearest
+
+
+def test_cards_compare_only_rows_with_cards(spark, small):
+    plan = plan_of(matches.team_cards(fact_table(spark, small))).splitlines()
+    wide = [i for i, line in enumerate(plan) if "FileScan parquet" in line and "player_name" in line]
+    assert len(wide) == 1
+    above = plan[:wide[0]][::-1]
+    assert next(line for line in above if "Filter" in line or "Exchange" in line).count("event")
