@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from cupstats.functions.text import composed, remove_paren_suffix, single_spaced, title_case
 from cupstats.plans.build import match_winner
 from cupstats.plans.standings import TEAM, single_cups, single_matches
+from cupstats.session import stored
 
 MATCH = ["round_id", "match_id"]
 
@@ -165,10 +166,12 @@ def player_aliases(players: DataFrame, games: DataFrame) -> DataFrame:
 
     All words of the one name are words of the other, and no match lists both.
     Each name looks up the word that the fewest names of its team hold, so
-    what is compared is little more than what is found.
+    what is compared is little more than what is found.  The lineups are read and
+    their names cleaned once.
     """
-    listed = player_matches(players, games).select(TEAM, "player_name", "match_id").distinct()
-    names = listed.groupBy(TEAM, "player_name").agg(F.count("*").alias("matches")).withColumn("words", name_words("player_name"))
+    listed = stored(player_matches(players, games).select(TEAM, "player_name", "match_id").distinct(), "listed-names")
+    names = stored(listed.groupBy(TEAM, "player_name").agg(F.count("*").alias("matches"))
+                   .withColumn("words", name_words("player_name")), "names")
     held = names.select(TEAM, "player_name", "matches", "words", F.explode("words").alias("word"))
     common = held.groupBy(TEAM, "word").agg(F.count("*").alias("names"))
     rarest = held.join(common, [TEAM, "word"]).groupBy(TEAM, "player_name").agg(
@@ -176,10 +179,15 @@ def player_aliases(players: DataFrame, games: DataFrame) -> DataFrame:
         TEAM, "player_name", F.col("rarest.matches").alias("player_matches"), F.col("rarest.words").alias("own_words"), "rarest.word")
     others = held.select(TEAM, F.col("player_name").alias("other_name"), F.col("matches").alias("other_matches"), "words", "word")
     own, other = F.size("own_words"), F.size("words")
-    pairs = rarest.join(others, [TEAM, "word"]).where(
-        (F.size(F.array_except("own_words", "words")) == 0)
-        & ((own < other) | ((own == other) & (F.col("player_name") < F.col("other_name")))))
-    together = pairs.select(TEAM, "player_name", "other_name").join(listed, [TEAM, "player_name"]).join(
-        listed.withColumnRenamed("player_name", "other_name"), [TEAM, "other_name", "match_id"], "left_semi")
-    return pairs.join(together, [TEAM, "player_name", "other_name"], "left_anti").select(
-        TEAM, "player_name", "other_name", "player_matches", "other_matches")
+    pairs = stored(rarest.join(others, [TEAM, "word"]).where(
+        ((own < other) | ((own == other) & (F.col("player_name") < F.col("other_name"))))
+        & (F.size(F.array_except("own_words", "words")) == 0)).select(
+        TEAM, "player_name", "other_name", "player_matches", "other_matches"), "name-pairs")
+    # The matches of the name with fewer of them are looked up among those of the other.
+    fewer = F.col("player_matches") <= F.col("other_matches")
+    lookups = pairs.select(TEAM, "player_name", "other_name",
+                           F.when(fewer, F.col("player_name")).otherwise(F.col("other_name")).alias("rarer"),
+                           F.when(fewer, F.col("other_name")).otherwise(F.col("player_name")).alias("commoner"))
+    together = lookups.join(listed.withColumnRenamed("player_name", "rarer"), [TEAM, "rarer"]).join(
+        listed.withColumnRenamed("player_name", "commoner"), [TEAM, "commoner", "match_id"], "left_semi")
+    return pairs.join(together, [TEAM, "player_name", "other_name"], "left_anti")

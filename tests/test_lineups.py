@@ -98,3 +98,10 @@ def test_aliases(spark):
 def test_composed(spark, text):
     found = spark.createDataFrame([(text,)], "a string").select(composed("a"), single_spaced("a")).first()
     assert found[0] == (text and unicodedata.normalize("NFC", text))
+
+
+def test_aliases_clean_the_names_once(spark):
+    found = lineups.player_aliases(*Tournament().frames(spark)[:2])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The pairs and the listed names come from stored tables, not from the lineups again.
+    assert "EvalPython" not in plan and plan.count("FileScan parquet") == 4
