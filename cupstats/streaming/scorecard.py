@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupstats.functions.numeric import ratio
 from cupstats.plans.build import SIDE_KEYS, match_sides, match_winner
+from cupstats.session import stored
 from cupstats.sinks.files import HadoopFiles
 from cupstats.sources.tables import normalize_text
 
@@ -54,7 +55,8 @@ def result_tuples(games: DataFrame, keys: DataFrame) -> DataFrame:
 def start_team_scorecard(games_stream: DataFrame, players: DataFrame, output_root: str,
                          checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the two streaming queries; returns them (``rates``, ``matched_keys``)."""
-    keys = player_side_keys(normalize_text(players))
+    # The lineups do not change while the stream runs: their keys are read once, not in every batch.
+    keys = stored(player_side_keys(normalize_text(players)), "player-keys")
     tuples = result_tuples(games_stream, keys)
 
     deduped = tuples.dropDuplicates([TEAM, "year", "match_id", "match_winner"])

@@ -64,3 +64,21 @@ def test_workbook_stream_matches_batch(spark, tmp_path):
     bad = read_ingested(spark, out, "unreadable").select("path").collect()
     assert [r.path for r in bad] == ["in/bad.xlsx"]
     assert got.where(F.col("path") == "in/b.xlsx").count() == 36
+
+
+def test_scorecard_stream_reads_the_lineups_once(spark, tmp_path):
+    t = Tournament()
+    players, games, _ = t.frames(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    landing, out, ck = (str(tmp_path / p) for p in ("landing", "out", "ck"))
+    games.repartition(3).write.parquet(landing)
+    stream = spark.readStream.schema(GAMES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing)
+    for q in start_team_scorecard(stream, players.mapInArrow(counted, players.schema), out, ck):
+        q.awaitTermination()
+    assert read.value == len(t.players)
