@@ -47,6 +47,14 @@ def test_round_trip_and_counts(spark, awkward, tmp_path):
     assert ex.read_team_export(spark, str(tmp_path / "missing"), "ARL").count() == 0
 
 
+def test_columns_of_a_match_side_are_shuffled_as_one(spark, awkward):
+    ordered = ex.in_team_order(awkward, 3)
+    assert rows(ordered) == rows(awkward)
+    plan = ordered._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = next(plan[i + 1] for i, line in enumerate(plan) if "Exchange rangepartitioning" in line)
+    assert " AS _side" in moved and "team_name#" not in moved.split(" AS _side")[1]
+
+
 def lists(root):
     """The published lists, oldest first."""
     folder = os.path.join(root, ex.PUBLISHED)
