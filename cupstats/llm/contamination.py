@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cupstats.llm.tables import stored
 from cupstats.llm.words import BASE, hashed_words, mix
+from cupstats.operators.joins import bounded_broadcast
 
 MASKS = ("1101111", "11100010011", "10001101011")
 WINDOW = 15
@@ -35,6 +36,8 @@ LONG, SHORT = 13, 7
 FILTER_BITS = 26
 # A text is sent once for about this many alignments that are to be verified in it.
 ALIGNMENTS = 1000
+# Up to so many digests are sent to where the texts are; for more, the texts are shuffled.
+SENT_DIGESTS = 1_000_000
 
 
 def masks_of(n_words: int) -> tuple[str, ...]:
@@ -185,11 +188,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame, min_words: int) -> DataFra
                      .select("digest", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "alignments")
 
     # A text with very many alignments is verified in several tasks.
-    per_text = aligned.groupBy("digest").agg(F.ceil(F.count("*") / ALIGNMENTS).alias("parts"))
+    per_text = stored(aligned.groupBy("digest").agg(F.ceil(F.count("*") / ALIGNMENTS).alias("parts")), "aligned-texts")
     part = F.pmod(F.xxhash64("item", "shift"), F.col("parts"))
     grouped = (aligned.join(per_text, "digest").join(items, "item").groupBy("digest", part.alias("part"))
                .agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("alignments")))
-    hit = texts.join(per_text, "digest", "left_semi").dropDuplicates(["digest"])
+    likely = bounded_broadcast(per_text.select("digest"), SENT_DIGESTS)
+    hit = texts.join(likely, "digest", "left_semi").dropDuplicates(["digest"])
     found = grouped.join(hit, "digest").select("digest", "text", "alignments").mapInArrow(
         verify, "digest string, item_id long, first_word long, agreeing_words long")
     return stored(best_match(found, "digest"), "leaks")
@@ -216,5 +220,5 @@ def clean_texts(documents: DataFrame, benchmark: DataFrame, min_words: int = SHO
     Items under ``min_words`` words do not count, since ordinary texts hold such
     phrases by chance.  Rows with a null or empty text stay.
     """
-    found = leaks(documents, benchmark, min_words).select("digest").distinct()
+    found = bounded_broadcast(leaks(documents, benchmark, min_words).select("digest").distinct(), SENT_DIGESTS)
     return documents.join(found, F.md5(documents.text) == found.digest, "left_anti")

@@ -142,6 +142,9 @@ def test_leaks_with_substitutions(texts_of, spark):
     clean = clean_texts(texts_of(*texts), benchmark)
     assert sorted(r.doc_id for r in clean.collect()) == [0, 3, 4, 5, 6]
     assert contaminated(texts_of(*texts), benchmark.where("false")).count() == 0
+    # The few leaked texts are looked up where the texts are, which are not moved.
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_nearest_codes_equal_a_full_scan(spark):
