@@ -34,6 +34,8 @@ COMMON = 1 << 18
 # Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
 FLUSH = 1 << 21
+# Counts leave a task in batches of at most so many rows: Spark holds each batch whole.
+BATCH_ROWS = 1 << 16
 # A part of the pairs is looked up for each so many training tokens, up to
 # ``PARTS``; two parts are counted together.
 PART_TOKENS = 20_000_000
@@ -67,6 +69,13 @@ def part_of(key: np.ndarray, parts: int) -> np.ndarray:
     return (key >> np.uint64(33)) % np.uint64(parts)
 
 
+def in_batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns as record batches of ``BATCH_ROWS`` rows; no row gives one empty batch."""
+    rows = len(next(iter(columns.values())))
+    for i in range(0, max(rows, 1), BATCH_ROWS):
+        yield pa.record_batch({name: values[i:i + BATCH_ROWS] for name, values in columns.items()})
+
+
 def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Distinct keys with their counts, at most about ``FLUSH`` keys held at a time."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -83,11 +92,11 @@ def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
             keys, counts = merge(pending)
             pending = []
             if len(keys) > FLUSH:
-                yield pa.record_batch({"word": keys, "n": counts})
+                yield from in_batches(word=keys, n=counts)
                 keys, counts = keys[:0], counts[:0]
     if pending:
         keys, counts = merge(pending)
-    yield pa.record_batch({"word": keys, "n": counts})
+    yield from in_batches(word=keys, n=counts)
 
 
 def discounts(repeated: dict[int, int]) -> np.ndarray:
@@ -160,6 +169,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def merged_pairs(held: list[tuple[np.ndarray, ...]], model: Katz) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of the ``held`` keys, words before and words, with their counts; empties ``held``."""
+    # One column after another, since all at once would take twice the memory.
+    key, first, n = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_counts=True)
+    before, word = (np.concatenate([h[i] for h in held])[first] for i in (1, 2))
+    held.clear()
+    for i in range(0, len(key), BATCH_ROWS):
+        some = slice(i, i + BATCH_ROWS)
+        place, common = model.place(word[some])
+        known = np.zeros(len(common), np.int64)
+        known[common] = model.counts[place[common]]
+        yield pa.record_batch({
+            "place": np.where(common, key[some], word[some]).view(np.int64), "key": key[some].view(np.int64),
+            "before": before[some].view(np.int64), "known": known, "n": n[some]})
+
+
 def count_pairs(texts: DataFrame, model: Katz, words: DataFrame, table: int) -> DataFrame:
     """``key``, ``before``, ``n`` and the second word's own count, for two parts of the pairs.
 
@@ -168,17 +193,6 @@ def count_pairs(texts: DataFrame, model: Katz, words: DataFrame, table: int) ->
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-
-        def merged() -> pa.RecordBatch:
-            key, before, word = map(np.concatenate, zip(*held))
-            key, first, n = np.unique(key, return_index=True, return_counts=True)
-            place, common = model.place(word[first])
-            known = np.zeros(len(key), np.int64)
-            known[common] = model.counts[place[common]]
-            return pa.record_batch({
-                "place": np.where(common, key, word[first]).view(np.int64), "key": key.view(np.int64),
-                "before": before[first].view(np.int64), "known": known, "n": n})
-
         for batch in batches:
             for token, offsets in tokens(batch.column("text")):
                 before = neighbours(token, offsets)
@@ -186,10 +200,9 @@ def count_pairs(texts: DataFrame, model: Katz, words: DataFrame, table: int) ->
                 mine = part_of(key, model.parts) // np.uint64(2) == table
                 held.append((key[mine], before[mine], token[mine]))
                 if sum(len(h[0]) for h in held) > FLUSH:
-                    yield merged()
-                    held.clear()
+                    yield from merged_pairs(held, model)
         if held:
-            yield merged()
+            yield from merged_pairs(held, model)
 
     counted = (texts.select("text").mapInArrow(count, "place long, key long, before long, known long, n long")
                .repartition("place").groupBy("place", "key")

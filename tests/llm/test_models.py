@@ -125,6 +125,20 @@ def test_pairs_of_rare_words_count(texts_of, monkeypatch, part_tokens):
     assert scores[1] == pytest.approx(scores[3]) and scores[1] > scores[2] + 2
 
 
+def test_counts_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(katz, "BATCH_ROWS", 100)
+    word = np.arange(1000, dtype=np.uint64)
+    model = katz.Katz(1, 1, np.ones(6), 1.0, 0.1, 1, word[:10], np.full(10, 7))
+    held = [(word + 5000, word + 2000, word)] * 2
+    pairs = list(katz.merged_pairs(held, model))
+    rows = [row for batch in pairs for row in batch.to_pylist()]
+    assert rows == [{"place": i + 5000 if i < 10 else i, "key": i + 5000, "before": i + 2000,
+                     "known": 7 if i < 10 else 0, "n": 2} for i in range(1000)]
+    words = list(katz.summed(iter([word.view(np.int64)] * 3)))
+    assert [row for batch in words for row in batch.to_pylist()] == [{"word": i, "n": 3} for i in range(1000)]
+    assert not held and max(batch.num_rows for batch in pairs + words) == 100
+
+
 def test_probability_without_training_texts(texts_of):
     model, counts = fit_katz(texts_of("a").where("false"))
     row = score_texts(texts_of("a b"), model, counts).first()
