@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,10 +51,23 @@ def settled_winner(games: DataFrame) -> DataFrame:
     ]))
 
 
-def merged_away(sheet: DataFrame, repaired: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """The delivered rows that another row of ``repaired`` now stands for, named by ``kept_row`` where there is a ``key``."""
-    if not key:
-        return sheet.join(repaired.select("src_row"), "src_row", "left_anti")
+def tidy_lineups(players: DataFrame) -> DataFrame:
+    """The tidied lineup rows, and as ``delivered`` the rows as they came where an earlier row equals them.
+
+    Equal rows belong to one match, so the rows move once, by match, where those of a
+    lineup stay together and their shared texts compress well.
+    """
+    entry = [c for c in players.columns if c not in ("match_id", "src_row")]
+    rows = tidy_text(players.repartition("match_id").withColumn("delivered", F.struct(*players.columns)))
+    # Sorted this way, equal rows of a match follow each other.
+    sorted_match = Window.partitionBy("match_id").orderBy(*entry, F.asc_nulls_last("src_row"))
+    repeated = F.lag(F.struct(*entry)).over(sorted_match).eqNullSafe(F.struct(*entry))
+    return rows.withColumn("_repeated", repeated).select(
+        *players.columns, F.when(F.col("_repeated"), F.col("delivered")).alias("delivered"))
+
+
+def merged_away(sheet: DataFrame, repaired: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The delivered rows that another row of ``repaired`` now stands for, named by ``kept_row``."""
     kept = repaired.where("merged_rows > 1").select(*key, F.col("src_row").alias("kept_row"))
     return sheet.join(kept, key).where("src_row > kept_row")
 
@@ -66,7 +79,7 @@ def repair_sheets(players: DataFrame, games: DataFrame, cups: DataFrame, output_
     each column from the first row that knows it.  Lineup rows that are equal in
     everything but their place become one.  The sheets go to ``players``, ``games`` and
     ``cups`` below ``output_root`` and the rows merged away, as delivered, to folders of
-    the same names below ``quarantine``.  Repairing repaired sheets changes nothing.
+    the same names below ``quarantine``; ``tidied`` holds both kinds of lineup rows.  Repairing repaired sheets changes nothing.
     """
     spark = games.sparkSession
 
@@ -75,10 +88,9 @@ def repair_sheets(players: DataFrame, games: DataFrame, cups: DataFrame, output_
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    rows = tidy_text(players)
-    entry = [c for c in players.columns if c != "src_row"]
-    lineups = stored(rows.groupBy(*entry).agg(F.min("src_row").alias("src_row")).select(*players.columns), "players")
-    stored(merged_away(players, lineups), "quarantine", "players")
+    lineups = stored(tidy_lineups(players), "tidied", "players")
+    stored(lineups.where("delivered IS NULL").drop("delivered"), "players")
+    stored(lineups.where("delivered IS NOT NULL").select("delivered.*"), "quarantine", "players")
     merged = {}
     for name, sheet, key in (("games", games, "match_id"), ("cups", cups, "year")):
         merged[name] = stored(merge_rows(tidy_text(sheet), key), name)

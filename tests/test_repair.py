@@ -54,3 +54,15 @@ def test_repair_and_repair_again(spark, tmp_path):
     for before, after in zip(repaired(once), repaired(twice)):
         assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
     assert all(read(spark, twice, "quarantine", name).isEmpty() for name in ("players", "games", "cups"))
+
+
+def test_lineup_rows_move_once(spark, tmp_path):
+    t = dirty_tournament()
+    t.players.append(dict(t.players[0]))
+    players = t.frames(spark)[0]
+    rows = repair.tidy_lineups(players)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    apart = [r.delivered for r in rows.where("delivered IS NOT NULL").collect()]
+    # A row delivered twice under one number is merged and set apart like any other.
+    assert sorted((r.src_row, r.player_name) for r in apart) == sorted(
+        [(t.players[0]["src_row"], t.players[0]["player_name"]), (901, " JEAN-LUC  MOREL")])
