@@ -37,6 +37,8 @@ LEAVES = ("O", "R", "RSY")
 
 REGULAR_MINUTES = 90
 EXTENDED_MINUTES = 120
+# Minutes that one number holds as bits.
+WORD_MINUTES = 61
 
 
 def event_pieces(event: Column) -> Column:
@@ -87,7 +89,8 @@ def player_matches(players: DataFrame, games: DataFrame, keep: Sequence[str] = (
     """
     named = players.select(*MATCH, F.upper(TEAM).alias(TEAM), single_spaced(composed("player_name")).alias("player_name"), *keep)
     return (named.where(F.col(TEAM).isNotNull() & F.col("player_name").isNotNull())
-            .join(single_matches(games, ["round_id", "year", *about]), MATCH)
+            # Each match is there once, so its side fits in hash tables and the lineups need no sort.
+            .join(single_matches(games, ["round_id", "year", *about]).hint("shuffle_hash"), MATCH)
             .select("year", "match_id", TEAM, title_case("player_name").alias("player_name"), *keep, *about))
 
 
@@ -102,11 +105,31 @@ def player_careers(players: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def event_minutes(codes: Sequence[str], last: Column) -> Column:
-    """Minutes of the events with one of ``codes``; those after the end count as the last minute."""
+    """Minutes of the events with one of ``codes``; those after the end count as the last minute.
+
+    NULL for a row without events: most rows have none, and their text is not taken apart.
+    """
     pattern = f"^({'|'.join(codes)})([0-9]+)'$"
-    return F.transform(
-        F.filter(event_pieces(F.coalesce("event", F.lit(""))), lambda piece: piece.rlike(pattern)),
-        lambda piece: F.least(last, F.regexp_extract(piece, pattern, 2).try_cast("int")))
+    return F.when(F.col("event").isNotNull(), F.transform(
+        F.filter(event_pieces(F.col("event")), lambda piece: piece.rlike(pattern)),
+        lambda piece: F.least(last, F.regexp_extract(piece, pattern, 2).try_cast("int"))))
+
+
+def minute_bits(minutes: Column, word: int) -> Column:
+    """The minutes from ``word * WORD_MINUTES`` on, as bits of one number; those of the next word are left out."""
+    first = word * WORD_MINUTES
+    return F.aggregate(minutes, F.lit(0).cast("long"), lambda bits, minute: F.when(
+        (minute >= first) & (minute < first + WORD_MINUTES),
+        bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), minute - first))).otherwise(bits))
+
+
+def first_minute(bits: Column, word: int, start: Column) -> Column:
+    """The earliest minute in ``bits`` that is not before ``start``, NULL without one."""
+    first = word * WORD_MINUTES
+    skipped = F.least(F.greatest(start - first, F.lit(0)), F.lit(WORD_MINUTES))
+    rest = bits.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("long"), skipped))
+    # The bits below the lowest one are as many as its number.
+    return F.when(rest != 0, F.bit_count(rest.bitwiseAND(-rest) - 1) + first)
 
 
 def player_minutes(players: DataFrame, games: DataFrame) -> DataFrame:
@@ -117,11 +140,13 @@ def player_minutes(players: DataFrame, games: DataFrame) -> DataFrame:
     """
     rows = player_matches(players, games, ["line_up", "event"], ["win_conditions"]).withColumn(
         "last", F.when(F.lower("win_conditions").rlike("extra time|penalties"), EXTENDED_MINUTES).otherwise(REGULAR_MINUTES))
+    words = range(EXTENDED_MINUTES // WORD_MINUTES + 1)
     matches = rows.withColumns({"on": event_minutes(COMES_ON, F.col("last")), "off": event_minutes(LEAVES, F.col("last"))}) \
         .groupBy("year", TEAM, "player_name", "match_id", "last").agg(
             F.when(F.max(F.col("line_up") == "S"), 0).otherwise(F.min(F.array_min("on"))).alias("came"),
-            F.flatten(F.collect_set("off")).alias("off"))  # copies of a row add nothing
-    left = F.coalesce(F.array_min(F.filter("off", lambda minute: minute >= F.col("came"))), F.col("last"))
+            # As bits, copies of a row add nothing and no group needs a list of its own.
+            *[F.bit_or(minute_bits(F.col("off"), word)).alias(f"off_{word}") for word in words])
+    left = F.coalesce(*[first_minute(F.col(f"off_{word}"), word, F.col("came")) for word in words], F.col("last"))
     return matches.withColumn("minutes", left - F.col("came")).groupBy("year", TEAM, "player_name").agg(
         F.count("came").alias("matches_played"), F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes"))
 

@@ -71,6 +71,23 @@ def test_minutes(spark):
         "Late": (1, 0), "Off Before On": (1, 40), "Two Rows": (1, 10)}
 
 
+def test_minutes_are_summed_up_in_hash_tables(spark):
+    found = lineups.player_minutes(*Tournament().frames(spark)[:2])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Neither the join with the matches nor a group's minutes need the lineups sorted.
+    assert "ObjectHashAggregate" not in plan and "SortMergeJoin" not in plan
+
+
+def test_first_minute_in_bits(spark):
+    minutes = [0, 1, 59, 60, 61, 62, 119, 120]
+    rows = spark.createDataFrame([([m for m in minutes if m != left_out], start) for left_out in minutes for start in range(122)],
+                                 "minutes array<int>, start int")
+    found = rows.select("minutes", "start", F.coalesce(*[
+        lineups.first_minute(lineups.minute_bits(F.col("minutes"), word), word, F.col("start")) for word in (0, 1)]).alias("first"))
+    for r in found.collect():
+        assert r.first == min((m for m in r.minutes if m >= r.start), default=None)
+
+
 def test_coaches(spark):
     t = with_players(
         (101, "ARL", "a", "S", None, None), (101, "ARL", "b", "S", None, "VAN DAM Kim (ZED)"), (101, "ARL", "c", "S", None, "Other One"),
