@@ -12,7 +12,8 @@ scored by joining its distinct words and its distinct pairs to one value each.
 
 Both tables grow with the corpus and stay distributed.  Pairs are counted and
 looked up in parts of their hash range, one after another, so that the shuffle
-files of only one part are on disk at a time.
+files of only one part are on disk at a time.  Joins look values up in hash tables
+of one partition's different words or pairs, so neither side is sorted.
 """
 
 from __future__ import annotations
@@ -161,6 +162,11 @@ class NGrams:
     pairs: list[DataFrame]
 
 
+def looked_up(values: DataFrame) -> DataFrame:
+    """A join's side with one row for each key, so that every partition holds an even share of it."""
+    return values.hint("shuffle_hash")
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +213,7 @@ def count_pairs(texts: DataFrame, model: Katz, words: DataFrame, table: int) ->
     counted = (texts.select("text").mapInArrow(count, "place long, key long, before long, known long, n long")
                .repartition("place").groupBy("place", "key")
                .agg(F.first("before").alias("before"), F.first("known").alias("known"), F.sum("n").alias("n")))
-    return counted.join(words.toDF("place", "joined"), "place", "left").select(
+    return counted.join(looked_up(words.toDF("place", "joined")), "place", "left").select(
         "key", "before", "n", F.when(F.col("known") > 0, F.col("known")).otherwise(F.col("joined")).alias("word_n"))
 
 
@@ -263,7 +269,7 @@ def fit_katz(texts: DataFrame) -> tuple[Katz, NGrams]:
                     start=start.weight if start else 0.0)
     gain = (F.log10(discounted(F.col("n"), kept) / model.own_probability(F.col("word_n")))
             + F.col("scale") - F.col("weight"))
-    return model, NGrams(words, [t.join(befores, "before").select("key", gain.cast("float").alias("gain"))
+    return model, NGrams(words, [t.join(looked_up(befores), "before").select("key", gain.cast("float").alias("gain"))
                                  for t in tables])
 
 
@@ -317,7 +323,7 @@ def score_words(documents: DataFrame, model: Katz, words: DataFrame) -> DataFram
     n, times = F.coalesce("n", F.lit(0)), F.col("times")
     plain = (n + 0.1) / (model.train_tokens + 0.1 * (model.distinct + 1))
     value = F.coalesce(F.col("own") + F.col("weight"), F.lit(float(np.log10(model.unknown))))
-    return parts.join(words, "word", "left").groupBy("row").agg(
+    return parts.join(looked_up(words), "word", "left").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), F.max("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + times * F.log10(plain)).alias("base"), F.sum(F.col("score") + times * value).alias("score"))
@@ -339,7 +345,7 @@ def score_pairs(documents: DataFrame, model: Katz, pairs: DataFrame, part: int)
 
     own = documents.select("doc_id", "text").mapInArrow(split, "key long, row long, times int")
     here = pairs.where(F.shiftrightunsigned("key", 33) % model.parts == part)
-    return own.join(here, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("gain").cast("double")).alias("gain"))
+    return own.join(looked_up(here), "key").groupBy("row").agg(F.sum(F.col("times") * F.col("gain").cast("double")).alias("gain"))
 
 
 def score_texts(documents: DataFrame, model: Katz, ngrams: NGrams) -> DataFrame:
