@@ -55,6 +55,15 @@ def test_columns_of_a_match_side_are_shuffled_as_one(spark, awkward):
     assert " AS _side" in moved and "team_name#" not in moved.split(" AS _side")[1]
 
 
+def test_teams_are_written_in_rounds(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(ex, "ROUND_ROWS", 3)
+    counts = {team: {"": [n, ""]} for team, n in (("B", 2), ("A", 2), ("C", 9), ("D", 1))}
+    assert ex.rounds(counts) == [["A", "B"], ["C"], ["D"]]
+    root = str(tmp_path / "export")
+    ex.export_team_files(awkward, root)
+    assert rows(ex.read_team_export(spark, root)) == rows(awkward.where(F.col("team_initials").isNotNull()))
+
+
 def lists(root):
     """The published lists, oldest first."""
     folder = os.path.join(root, ex.PUBLISHED)
