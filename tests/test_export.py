@@ -64,6 +64,11 @@ def test_teams_are_written_in_rounds(spark, awkward, tmp_path, monkeypatch):
     assert rows(ex.read_team_export(spark, root)) == rows(awkward.where(F.col("team_initials").isNotNull()))
 
 
+def test_fact_table_written_in_parts_is_whole(spark, awkward, tmp_path):
+    build.write_fact_table(awkward, str(tmp_path / "parts"), 3)
+    assert rows(build.read_fact_table(spark, str(tmp_path / "parts"))) == rows(awkward)
+
+
 def lists(root):
     """The published lists, oldest first."""
     folder = os.path.join(root, ex.PUBLISHED)
